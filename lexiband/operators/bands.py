@@ -45,7 +45,7 @@ def ranked_letters(
     corpus: DataFrame, column: str = "line", profile: str | tx.Profile = "job", by: Sequence[str] = ()
 ) -> DataFrame:
     prof = tx.profile(profile)
-    return rk.rank_terms(ct.letter_counts(corpus, column, by), base=prof.base, by=by, bounded=not by)
+    return rk.rank_terms(ct.letter_counts(corpus, column, by), base=prof.base, by=by, bounded=True)
 
 
 def word_bands(
@@ -73,11 +73,17 @@ def letter_bands(
 def unit_bands(
     corpus: DataFrame, column: str = "line", profile: str | tx.Profile = "job", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Word and letter bands together, tagged with ``unit``."""
-    word = word_bands(corpus, column, profile, by=by).select(*by, F.lit("word").alias("unit"), *BAND_COLUMNS)
-    letter = letter_bands(corpus, column, profile, by=by).select(
-        *by, F.lit("letter").alias("unit"), *BAND_COLUMNS
-    )
+    """Word and letter bands together, tagged with ``unit``.
+
+    Both come from one table of token counts: the text is scanned once and only distinct
+    tokens are shuffled; the plan reuses that exchange for the letter branch.
+    """
+    prof = tx.profile(profile)
+    tokens = ct.token_counts(corpus, column, prof, by)
+    words_ranked = rk.rank_terms(ct.words_from_tokens(tokens, by), base=prof.base, by=by)
+    letters_ranked = rk.rank_terms(ct.letters_from_tokens(tokens, by), base=prof.base, by=by, bounded=True)
+    word = select_bands(words_ranked, by=by).select(*by, F.lit("word").alias("unit"), *BAND_COLUMNS)
+    letter = select_bands(letters_ranked, by=by).select(*by, F.lit("letter").alias("unit"), *BAND_COLUMNS)
     return word.unionByName(letter)
 
 

@@ -71,6 +71,46 @@ def letter_counts(corpus: DataFrame, column: str = "line", by: Sequence[str] = (
     )
 
 
+def token_counts(
+    corpus: DataFrame,
+    column: str = "line",
+    profile: str | tx.Profile = "job",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Occurrences of every distinct token, words or not: (by..., token, frequency).
+
+    Both word and letter counts can be read off this one table, so a job that needs both
+    scans the text once and shuffles only distinct tokens.
+    """
+    prof = tx.profile(profile)
+    lowered = corpus.where(F.col(column).isNotNull()).select(*by, F.lower(F.col(column)).alias("__value"))
+    lines = lowered.select(*by, F.explode(tx.split_lines(F.col("__value"))).alias("__line"))
+    pieces = lines.select(*by, F.explode(tx.raw_pieces(tx.strip(F.col("__line")), prof)).alias("token"))
+    return (
+        pieces.where(F.col("token") != "")
+        .groupBy(*by, "token")
+        .agg(F.count(F.lit(1)).alias("frequency"))
+    )
+
+
+def words_from_tokens(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Word counts from token counts: the tokens made only of a-z."""
+    return tokens.where(tx.is_word(F.col("token"))).select(*by, F.col("token").alias("term"), "frequency")
+
+
+def letters_from_tokens(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Letter counts from token counts: each distinct token's letters times its count."""
+    letters = tokens.select(*by, tx.letters_only(F.col("token")).alias("__letters"), "frequency")
+    sums = letters.groupBy(*by).agg(
+        *[F.sum(tx.letter_occurrences(F.col("__letters"), ch) * F.col("frequency")).alias(ch) for ch in tx.ALPHABET]
+    )
+    return (
+        sums.unpivot(list(by), list(tx.ALPHABET), "term", "frequency")
+        .where(F.col("frequency") > 0)
+        .select(*by, "term", F.col("frequency").cast("bigint").alias("frequency"))
+    )
+
+
 def vocabulary_size(counts: DataFrame) -> DataFrame:
     """One row: ``n``, the number of distinct terms (0 when there are none)."""
     return counts.agg(F.count(F.lit(1)).cast("bigint").alias("n"))
@@ -100,8 +140,9 @@ def corpus_summary(
     Without ``by`` there are always exactly two rows. With ``by``, every group present in the
     corpus gets both rows, with zeros where it has no words or letters.
     """
-    word = _totals(word_counts(corpus, column, profile, by), "word", by)
-    letter = _totals(letter_counts(corpus, column, by), "letter", by)
+    tokens = token_counts(corpus, column, profile, by)
+    word = _totals(words_from_tokens(tokens, by), "word", by)
+    letter = _totals(letters_from_tokens(tokens, by), "letter", by)
     both = word.unionByName(letter)
     if by:
         groups = corpus.select(*by).distinct()

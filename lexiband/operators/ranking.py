@@ -7,8 +7,10 @@ each block's offset is the number of rows in earlier blocks of its group. Only t
 at most ``partitions + groups`` rows, is ordered as a whole.
 
 The range partitioner samples the composite key, so a single hot frequency or group is spread
-over many partitions rather than landing in one task. The result does not depend on how the
-data was partitioned before, as long as the order is total (ties broken by a unique column).
+over many partitions rather than landing in one task. The numbered rows are checkpointed to
+the shared checkpoint folder before the block table is built from them. The result does not
+depend on how the data was partitioned before, as long as the order is total (ties broken by
+a unique column).
 """
 
 from __future__ import annotations
@@ -51,11 +53,16 @@ def exact_rank(
     keys = list(by)
     order_cols = _as_columns(order)
 
+    # The partition and row ids are materialized once, in the cluster's reliable checkpoint
+    # folder: the block counts and the rows must see the same range bounds, and a second
+    # evaluation of the range shuffle would draw a different sample (and so different bounds).
+    # This also cuts the lineage, so a lost executor does not renumber anything.
     tagged = (
         df.repartitionByRange(parts, *[F.col(k) for k in keys], *order_cols)
         .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
 
     blocks = tagged.groupBy(_PID, *keys).agg(
@@ -95,16 +102,17 @@ def small_rank(
     df: DataFrame,
     order: Sequence[str | Column],
     *,
+    by: Sequence[str] = (),
     base: int = 0,
     rank_col: str = "rank",
     size_col: str | None = None,
 ) -> DataFrame:
-    """Rank a table whose size is bounded by a small constant (such as the 26 letters).
+    """Rank a table whose groups are bounded by a small constant (such as the 26 letters).
 
-    An unpartitioned window is exact and cheap here because the input can never grow with
-    the data.
+    A window over each group (or over the whole table without ``by``) is exact and cheap
+    here because no group can grow with the data.
     """
-    whole = Window.partitionBy()
+    whole = Window.partitionBy(*by)
     out = df.withColumn(
         rank_col, (F.row_number().over(whole.orderBy(*_as_columns(order))) - 1 + base).cast("bigint")
     )
@@ -124,10 +132,10 @@ def rank_terms(
     """Rank a (term, frequency) table: frequency descending, then term ascending.
 
     Adds ``rank`` (from ``base``) and ``n``, the number of distinct terms in the group.
-    ``bounded`` marks a table whose size is a small constant (letters), ranked in one window.
+    ``bounded`` marks groups whose size is a small constant (letters), ranked in a window.
     """
-    if bounded and not by:
-        return small_rank(counts, frequency_order(), base=base, size_col="n")
+    if bounded:
+        return small_rank(counts, frequency_order(), by=by, base=base, size_col="n")
     return exact_rank(counts, frequency_order(), by=by, base=base, size_col="n")
 
 

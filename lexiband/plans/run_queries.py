@@ -192,11 +192,14 @@ fitted AS (
          CASE WHEN a + b <> 0 THEN mt - a*mw - b*mz END AS k, 3 AS params FROM ab)
 """
 
-_ERRORS = """
+_ERRORS_CTE = """
 , v AS (
   SELECT *, greatest(Stt - a*Swt - b*Szt, 0) / (N - params) AS s2 FROM fitted WHERE N > params AND c IS NOT NULL),
 cov AS (
   SELECT *, s2*Szz/D AS Va, s2*Sww/D AS Vb, -s2*Swz/D AS Vab FROM v)
+"""
+
+_ERRORS_SELECT = """
 SELECT f.experiment_id,
        CASE WHEN cov.s2 IS NOT NULL THEN sqrt(greatest(Va + Vb + 2*Vab, 0)) END AS se_c,
        CASE WHEN cov.s2 IS NOT NULL THEN
@@ -205,6 +208,9 @@ SELECT f.experiment_id,
 FROM fitted f LEFT JOIN cov USING (experiment_id)
 """
 
+_SE_K_OVERHEAD = "sqrt(greatest(s2/cov.N + cov.mw*cov.mw*Va + cov.mz*cov.mz*Vb + 2*cov.mw*cov.mz*Vab, 0))"
+_SE_K_AMDAHL = "CAST(NULL AS DOUBLE)"
+
 _MSE = """
 SELECT f.experiment_id, sum((o.t - (f.k + f.c*(o.w*(1 - f.p) + o.w*f.p/o.e)))^2) / count(*) AS mse
 FROM obs o JOIN fitted f USING (experiment_id) GROUP BY 1
@@ -212,10 +218,8 @@ FROM obs o JOIN fitted f USING (experiment_id) GROUP BY 1
 
 FIT_AMDAHL_SQL = _OBS + _AMDAHL + "SELECT experiment_id, N AS n_obs, c, p, k FROM fitted"
 FIT_AMDAHL_OVERHEAD_SQL = _OBS + _OVERHEAD + "SELECT experiment_id, N AS n_obs, c, p, k FROM fitted"
-FIT_STD_ERRORS_AMDAHL_SQL = _OBS + _AMDAHL + _ERRORS.format(se_k="CAST(NULL AS DOUBLE)")
-FIT_STD_ERRORS_OVERHEAD_SQL = _OBS + _OVERHEAD + _ERRORS.format(
-    se_k="sqrt(greatest(s2/cov.N + cov.mw*cov.mw*Va + cov.mz*cov.mz*Vb + 2*cov.mw*cov.mz*Vab, 0))"
-)
+FIT_STD_ERRORS_AMDAHL_SQL = _OBS + _AMDAHL + _ERRORS_CTE + _ERRORS_SELECT.format(se_k=_SE_K_AMDAHL)
+FIT_STD_ERRORS_OVERHEAD_SQL = _OBS + _OVERHEAD + _ERRORS_CTE + _ERRORS_SELECT.format(se_k=_SE_K_OVERHEAD)
 FIT_MSE_AMDAHL_SQL = _OBS + _AMDAHL + _MSE
 FIT_MSE_OVERHEAD_SQL = _OBS + _OVERHEAD + _MSE
 

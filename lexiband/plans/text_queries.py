@@ -333,3 +333,30 @@ DOCUMENT_WORD_BANDS_SQL = (
     .replace("FROM corpus_lines WHERE line IS NOT NULL", "FROM documents WHERE text IS NOT NULL")
     + _BANDS.format(r="wr")
 )
+
+# Word and letter counts of each file, the start of the per-file statements.
+PER_FILE_COUNTS = r"""
+WITH values_ AS (
+  SELECT file_name, lower(replace(line, 'İ', 'i' || chr(775))) AS v FROM corpus_lines WHERE line IS NOT NULL),
+lines AS (SELECT file_name, unnest(regexp_split_to_array(v, '\r\n|\r|\n')) AS l FROM values_),
+tokens AS (
+  SELECT file_name, unnest(regexp_split_to_array(
+    regexp_replace(l, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[ ,.;:?!“”()''\[\]{}_-]')) AS token
+  FROM lines),
+counts AS (
+  SELECT file_name, 'word' AS unit, token AS term, count(*) AS frequency FROM tokens
+  WHERE regexp_full_match(token, '[a-z]+') GROUP BY 1, 3
+  UNION ALL
+  SELECT file_name, 'letter', letter, count(*)
+  FROM (SELECT file_name, unnest(regexp_extract_all(v, '[a-z]')) AS letter FROM values_) GROUP BY 1, 3)
+"""
+
+CORPUS_SUMMARY_PER_FILE_SQL = PER_FILE_COUNTS + """
+, t AS (SELECT file_name, unit, sum(frequency) AS total, count(*) AS n FROM counts GROUP BY 1, 2),
+f AS (SELECT DISTINCT file_name FROM corpus_lines),
+u AS (SELECT file_name, unit FROM f, (VALUES ('word'), ('letter')) v(unit)),
+z AS (SELECT u.file_name, u.unit, coalesce(t.total, 0) AS total, coalesce(t.n, 0) AS n
+      FROM u LEFT JOIN t USING (file_name, unit))
+SELECT file_name, unit, total, n, (n + 19) // 20 AS popular_hi, 19 * n // 40 AS common_lo,
+       (21 * n + 39) // 40 AS common_hi, 19 * n // 20 AS rare_lo FROM z
+"""
