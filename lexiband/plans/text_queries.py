@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiband.functions import bands as bd
+from lexiband.operators import approx as ap
 from lexiband.functions import text as tx
 from lexiband.operators import bands as bo
 from lexiband.operators import counts as ct
@@ -156,6 +157,16 @@ def document_word_bands(spark: SparkSession, root: str) -> DataFrame:
     return bo.word_bands(docs, column="text")
 
 
+def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of distinct words (HyperLogLog++, about 1% relative error)."""
+    return ap.approx_vocabulary_size(ct.words(corpus(spark, root)))
+
+
+def approx_popular_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words with at least 0.1% of all occurrences, approximately (error below 0.05%)."""
+    return ap.frequent_terms(ct.words(corpus(spark, root)), support=0.001, error=0.0005)
+
+
 # --------------------------------------------------------------------------- per file
 
 

@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lexiband.operators import trials as tr
+from lexiband.session import fresh_folder
+from lexiband.sources import csv_files as cf
 from lexiband.sources.tables import PARAM_NAMES, read_table
 
 
@@ -77,6 +80,41 @@ def tuning_summary(all_trials: DataFrame, params: DataFrame) -> DataFrame:
     )
 
 
+def write_trial_logs(all_trials: DataFrame, param_order: list[str], dest: str) -> None:
+    """Write each search as one CSV: 'Trial', the parameters in declaration order, then
+    'Execution Time'; unset parameters are blank. Refuses an existing destination."""
+    cols = [
+        F.col("experiment_id"),
+        F.col("trial").alias("Trial"),
+        *[F.col(p) for p in param_order],
+        F.col("seconds").alias("Execution Time"),
+    ]
+    cf.write_partitioned_csv(all_trials.select(*cols), dest, ["experiment_id"], ["Trial"])
+
+
+def read_trial_logs(spark: SparkSession, dest: str, params=PARAM_NAMES) -> DataFrame:
+    """Read search logs by header name; without a 'Trial' column, a row's trial is its line."""
+    fields = [("Trial", T.IntegerType(), "trial")]
+    fields += [(p, T.DoubleType(), p) for p in params]
+    fields.append(("Execution Time", T.DoubleType(), "execution_time"))
+    back = cf.read_by_header(spark, dest, fields, position_col="__line", keep_path=False)
+    return back.select(
+        F.col("experiment_id").cast("string").alias("experiment_id"),
+        F.coalesce(F.col("trial"), F.col("__line")).cast("int").alias("trial"),
+        *params,
+        "execution_time",
+    )
+
+
+def write_trials(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write every search as a wide CSV log and return what reads back."""
+    dest = dest or fresh_folder(spark, "trial_logs")
+    # The parameter table is one row per searched parameter; only its order is needed here.
+    order = [r.param for r in params_table(spark, root).orderBy("pos").select("param").collect()]
+    write_trial_logs(trials(spark, root), order, dest)
+    return read_trial_logs(spark, dest)
+
+
 # =========================================================================== DuckDB statements
 
 _TRIALS = r"""
@@ -215,3 +253,8 @@ FROM sizes z LEFT JOIN chosen c USING (experiment_id) LEFT JOIN best b USING (ex
 
 def tuning_log_analysis_job(spark: SparkSession, root: str) -> DataFrame:
     return tuning_summary(trials(spark, root), params_table(spark, root))
+
+WRITE_TRIALS_SQL = "WITH " + _TRIALS + """
+SELECT experiment_id, trial, executor_allocation_ratio, batch_delay, initial_executors, default_parallelism,
+       batch_size, scheduler_backlog_timeout, seconds AS execution_time FROM t
+"""

@@ -61,3 +61,15 @@ def test_job_refuses_to_start_without_input():
     )
     assert result.returncode == 1
     assert "usage" in result.stderr
+
+
+def test_trial_logs_round_trip(spark, duck, small_root, tmp_path):
+    from lexiband.plans import trial_queries as trq
+
+    dest = str(tmp_path / "logs")
+    assert_close(trq.write_trials(spark, small_root, dest), duck, trq.WRITE_TRIALS_SQL)
+    header = open(glob.glob(os.path.join(dest, "*", "part-*.csv"))[0], encoding="utf-8").readline().strip()
+    names = [r.param for r in trq.params_table(spark, small_root).orderBy("pos").collect()]
+    assert header == ",".join(["Trial", *names, "Execution Time"])
+    with pytest.raises(Exception):
+        trq.write_trials(spark, small_root, dest)
