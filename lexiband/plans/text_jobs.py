@@ -22,7 +22,7 @@ from lexiband.operators import bands as bo
 from lexiband.plans.text_queries import PER_FILE_COUNTS
 from lexiband.session import build_session, fresh_folder
 from lexiband.sources import band_files as bf
-from lexiband.sources.tables import read_table
+from lexiband.plans.text_queries import corpus
 
 USAGE = "usage: python -m lexiband.plans.text_jobs INPUT [OUTPUT]"
 
@@ -42,7 +42,7 @@ def run_band_job(corpus: DataFrame, dest: str, column: str = "line", profile: st
 def text_band_job(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """The whole band job over the ``corpus_lines`` table."""
     dest = dest or fresh_folder(spark, "band_job")
-    return run_band_job(read_table(spark, root, "corpus_lines"), dest)
+    return run_band_job(corpus(spark, root), dest)
 
 
 def write_bands(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def write_bands(spark: SparkSession, root: str, dest: str | None = None) -> Data
     rank and band with the same distributed numbering the job uses.
     """
     dest = dest or fresh_folder(spark, "bands")
-    bands = bo.unit_bands(read_table(spark, root, "corpus_lines"))
+    bands = bo.unit_bands(corpus(spark, root))
     bf.write_band_lines(bands, dest, by=("unit",))
     back = bf.read_band_lines(spark, dest)
     return bo.output_order(back, by=("unit",)).select("unit", "position", "value")
@@ -62,7 +62,7 @@ def text_band_job_per_file(spark: SparkSession, root: str, dest: str | None = No
     """The band job on every text file at once: each file ranked on its own, written under
     its own folder (``file_name=.../unit=...``), and returned as written."""
     dest = dest or fresh_folder(spark, "band_job_per_file")
-    bands = bo.unit_bands(read_table(spark, root, "corpus_lines"), by=("file_name",))
+    bands = bo.unit_bands(corpus(spark, root), by=("file_name",))
     bf.write_band_lines(bands, dest, by=("file_name", "unit"))
     back = bf.read_band_lines(spark, dest)
     return back.select(
