@@ -22,6 +22,7 @@ from lexiband.operators import bands as bo
 from lexiband.plans.text_queries import PER_FILE_COUNTS
 from lexiband.session import build_session, fresh_folder
 from lexiband.sources import band_files as bf
+from lexiband.sources.text import read_text_lines
 from lexiband.plans.text_queries import corpus
 
 USAGE = "usage: python -m lexiband.plans.text_jobs INPUT [OUTPUT]"
@@ -74,7 +75,7 @@ def read_corpus(spark: SparkSession, path: str) -> DataFrame:
     """Text files as lines, or a Parquet table with a ``line`` column."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path).select("line")
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return read_text_lines(spark, path)
 
 
 def main(argv: list[str] | None = None) -> int:

@@ -106,6 +106,24 @@ def read_trial_logs(spark: SparkSession, dest: str, params=PARAM_NAMES) -> DataF
     )
 
 
+def read_trial_files(spark: SparkSession, root: str, params=PARAM_NAMES) -> DataFrame:
+    """Scan search logs kept as '<node>/experiments/<stamp>/dynamic.csv' under ``root``.
+
+    Columns are matched by header name (their order can differ per log); the experiment is
+    the path without '/dynamic.csv'; a row's trial is its 'Trial' cell or its line position.
+    """
+    fields = [("Trial", T.IntegerType(), "trial")]
+    fields += [(p, T.DoubleType(), p) for p in params]
+    fields.append(("Execution Time", T.DoubleType(), "execution_time"))
+    back = cf.read_by_header(spark, f"{root.rstrip('/')}/*/experiments/*/dynamic.csv", fields, position_col="__line")
+    return back.select(
+        F.regexp_extract("file_path", r"([^/]+/experiments/[^/]+)/dynamic\.csv$", 1).alias("experiment_id"),
+        F.coalesce(F.col("trial"), F.col("__line")).cast("int").alias("trial"),
+        *params,
+        "execution_time",
+    )
+
+
 def write_trials(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write every search as a wide CSV log and return what reads back."""
     dest = dest or fresh_folder(spark, "trial_logs")

@@ -73,3 +73,44 @@ def test_trial_logs_round_trip(spark, duck, small_root, tmp_path):
     assert header == ",".join(["Trial", *names, "Execution Time"])
     with pytest.raises(Exception):
         trq.write_trials(spark, small_root, dest)
+
+
+def _write(path, text):
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+
+
+def test_reading_sheet_and_log_files_by_header(spark, tmp_path):
+    from lexiband.operators import sheets as sh
+    from lexiband.plans import trial_queries as trq
+
+    root = str(tmp_path)
+    # sheets in the layout the experiments leave behind, CR LF line ends and a blank cell
+    _write(f"{root}/n1/experiments/20260105T000000/measurements/data-100MB.csv",
+           "Workers,Execution Time 1,Execution Time 2,Execution Time 3\r\n2,85.46,81.06,\r\n4,59.16,63.39,62.02\r\n")
+    _write(f"{root}/n1/experiments/20260105T000000/measurements/data-500MB.csv",
+           "Execution Time 3,Workers,Execution Time 1,Execution Time 2\r\n1.5,6,2.5,3.5\r\n")
+    got = sorted(tuple(r) for r in sh.read_measurement_files(spark, root).collect())
+    assert got == [
+        ("n1/experiments/20260105T000000", 100, 1, 2, 85.46, 81.06, None),
+        ("n1/experiments/20260105T000000", 100, 2, 4, 59.16, 63.39, 62.02),
+        ("n1/experiments/20260105T000000", 500, 1, 6, 2.5, 3.5, 1.5),
+    ]
+    # a search log whose columns come in the order the search chose
+    _write(f"{root}/n2/experiments/20260106T000000/dynamic.csv",
+           "batch_size,initial_executors,Execution Time\n1.0,1.0,135.66\n,7.5,72.89\n")
+    logs = sorted(tuple(r) for r in trq.read_trial_files(spark, root).collect())
+    assert logs == [
+        ("n2/experiments/20260106T000000", 1, None, None, 1.0, None, 1.0, None, 135.66),
+        ("n2/experiments/20260106T000000", 2, None, None, 7.5, None, None, None, 72.89),
+    ]
+
+
+def test_lines_from_a_column_equal_a_file_scan(spark, tmp_path):
+    from lexiband.sources.text import lines_from, read_text_lines
+
+    text = "first line\nsecond\r\nthird\rfourth"
+    _write(str(tmp_path / "t.txt"), text)
+    df = spark.createDataFrame([(text,), (None,)], "v string")
+    assert [r.line for r in lines_from(df, "v").collect()] == [r.line for r in read_text_lines(spark, str(tmp_path / "t.txt")).collect()]
