@@ -90,6 +90,12 @@ def letters_only(lowered: Column) -> Column:
     return F.regexp_replace(lowered, "[^a-z]", "")
 
 
+def letter_array(letters: Column) -> Column:
+    """The characters of a letters-only string as an array; may hold empty pieces at the end,
+    which callers drop after exploding."""
+    return F.split(letters, "", -1)
+
+
 def letter_occurrences(letters: Column, letter: str) -> Column:
     """How often ``letter`` occurs in a string of letters, as BIGINT."""
     return (F.length(letters) - F.length(F.replace(letters, F.lit(letter), F.lit("")))).cast("bigint")

@@ -55,20 +55,14 @@ def word_counts(
 def letter_counts(corpus: DataFrame, column: str = "line", by: Sequence[str] = ()) -> DataFrame:
     """Occurrences of each letter a-z that occurs: (by..., term, frequency BIGINT).
 
-    Each stored value contributes 26 side-by-side counts to one aggregation row per group,
-    which are unpivoted at the end: no row per character is ever produced.
+    Each value is reduced to its a-z characters and exploded into letters inside the scan's
+    code-generated stage; the map-side partial count keeps at most 26 rows per group and task,
+    so the shuffle is tiny however large the text.
     """
     letters = corpus.where(F.col(column).isNotNull()).select(
-        *by, tx.letters_only(F.lower(F.col(column))).alias("__letters")
-    )
-    sums = letters.groupBy(*by).agg(
-        *[F.sum(tx.letter_occurrences(F.col("__letters"), ch)).alias(ch) for ch in tx.ALPHABET]
-    )
-    return (
-        sums.unpivot(list(by), list(tx.ALPHABET), "term", "frequency")
-        .where(F.col("frequency") > 0)
-        .select(*by, "term", F.col("frequency").cast("bigint").alias("frequency"))
+        *by, F.explode(tx.letter_array(tx.letters_only(F.lower(F.col(column))))).alias("term")
     )
+    return letters.where(F.col("term") != "").groupBy(*by, "term").agg(F.count(F.lit(1)).alias("frequency"))
 
 
 def token_counts(
@@ -99,15 +93,14 @@ def words_from_tokens(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def letters_from_tokens(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Letter counts from token counts: each distinct token's letters times its count."""
-    letters = tokens.select(*by, tx.letters_only(F.col("token")).alias("__letters"), "frequency")
-    sums = letters.groupBy(*by).agg(
-        *[F.sum(tx.letter_occurrences(F.col("__letters"), ch) * F.col("frequency")).alias(ch) for ch in tx.ALPHABET]
+    """Letter counts from token counts: each distinct token's letters, weighted by its count."""
+    letters = tokens.select(
+        *by, F.explode(tx.letter_array(tx.letters_only(F.col("token")))).alias("term"), "frequency"
     )
     return (
-        sums.unpivot(list(by), list(tx.ALPHABET), "term", "frequency")
-        .where(F.col("frequency") > 0)
-        .select(*by, "term", F.col("frequency").cast("bigint").alias("frequency"))
+        letters.where(F.col("term") != "")
+        .groupBy(*by, "term")
+        .agg(F.sum("frequency").cast("bigint").alias("frequency"))
     )
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lexiband.functions import text as tx
 from lexiband.operators import bands as bo
 from lexiband.operators import counts as ct
 from lexiband.operators import ranking as rk
@@ -80,19 +79,12 @@ def word_counts_now(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_letter_counts(lines: DataFrame, sink: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
-    """Running counts of the 26 letters: one global aggregation row of side-by-side sums."""
-    letters = lines.where(F.col("line").isNotNull()).select(tx.letters_only(F.lower("line")).alias("__letters"))
-    sums = letters.agg(*[F.sum(tx.letter_occurrences(F.col("__letters"), ch)).alias(ch) for ch in tx.ALPHABET])
-    return _start(sums.withColumn("__one", F.lit(1)), sink, checkpoint, "update", available_now=available_now)
+    """Running counts of the letters a-z; the state holds at most 26 keys."""
+    return _start(ct.letter_counts(lines), sink, checkpoint, "update", available_now=available_now)
 
 
 def letter_counts_now(spark: SparkSession, sink: str) -> DataFrame:
-    wide = latest_per_key(spark, sink, ["__one"], list(tx.ALPHABET))
-    return (
-        wide.unpivot(["__one"], list(tx.ALPHABET), "term", "frequency")
-        .where(F.col("frequency") > 0)
-        .select("term", F.col("frequency").cast("bigint").alias("frequency"))
-    )
+    return latest_per_key(spark, sink, ["term"], ["frequency"])
 
 
 # --------------------------------------------------------------------------- bands
