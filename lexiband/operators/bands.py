@@ -75,16 +75,13 @@ def unit_bands(
 ) -> DataFrame:
     """Word and letter bands together, tagged with ``unit``.
 
-    Both come from one table of token counts: the text is scanned once and only distinct
-    tokens are shuffled; the plan reuses that exchange for the letter branch.
+    One plan: the text is tokenized once, words and letters are counted in one table, and
+    both vocabularies are ranked by one exact rank grouped by unit (each with its own n).
     """
     prof = tx.profile(profile)
-    tokens = ct.token_counts(corpus, column, prof, by)
-    words_ranked = rk.rank_terms(ct.words_from_tokens(tokens, by), base=prof.base, by=by)
-    letters_ranked = rk.rank_terms(ct.letters_from_tokens(tokens, by), base=prof.base, by=by, bounded=True)
-    word = select_bands(words_ranked, by=by).select(*by, F.lit("word").alias("unit"), *BAND_COLUMNS)
-    letter = select_bands(letters_ranked, by=by).select(*by, F.lit("letter").alias("unit"), *BAND_COLUMNS)
-    return word.unionByName(letter)
+    keys = (*by, "unit")
+    ranked = rk.rank_terms(ct.unit_counts(corpus, column, prof, by), base=prof.base, by=keys)
+    return select_bands(ranked, by=keys).select(*by, "unit", *BAND_COLUMNS)
 
 
 def format_band_lines(bands: DataFrame) -> DataFrame:

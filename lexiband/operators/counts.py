@@ -73,8 +73,8 @@ def token_counts(
 ) -> DataFrame:
     """Occurrences of every distinct token, words or not: (by..., token, frequency).
 
-    Both word and letter counts can be read off this one table, so a job that needs both
-    scans the text once and shuffles only distinct tokens.
+    Both word and letter counts can be read off this one table (see ``unit_counts``), so a
+    job that needs both scans the text once and shuffles only distinct tokens.
     """
     prof = tx.profile(profile)
     lowered = corpus.where(F.col(column).isNotNull()).select(*by, F.lower(F.col(column)).alias("__value"))
@@ -87,21 +87,33 @@ def token_counts(
     )
 
 
-def words_from_tokens(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Word counts from token counts: the tokens made only of a-z."""
-    return tokens.where(tx.is_word(F.col("token"))).select(*by, F.col("token").alias("term"), "frequency")
-
+def unit_counts(
+    corpus: DataFrame,
+    column: str = "line",
+    profile: str | tx.Profile = "job",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Word and letter counts in one table: (by..., unit, term, frequency), unit 'word' or 'letter'.
 
-def letters_from_tokens(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Letter counts from token counts: each distinct token's letters, weighted by its count."""
-    letters = tokens.select(
-        *by, F.explode(tx.letter_array(tx.letters_only(F.col("token")))).alias("term"), "frequency"
+    The text is tokenized once and only distinct tokens are shuffled. Each distinct token then
+    contributes itself as a word (when it is one) and its letters, weighted by its count, to a
+    second small aggregation. Keeping both units in one table keeps the plan a single branch:
+    filtering words and letters apart earlier would let the optimizer push the filters below
+    the token aggregation and tokenize the text twice.
+    """
+    tokens = token_counts(corpus, column, profile, by)
+    items = F.concat(
+        F.array(F.when(tx.is_word(F.col("token")), F.col("token"))),
+        tx.letter_array(tx.letters_only(F.col("token"))),
     )
-    return (
-        letters.where(F.col("term") != "")
-        .groupBy(*by, "term")
-        .agg(F.sum("frequency").cast("bigint").alias("frequency"))
+    exploded = tokens.select(*by, "frequency", F.posexplode(items).alias("__pos", "term"))
+    tagged = exploded.where(F.col("term").isNotNull() & (F.col("term") != "")).select(
+        *by,
+        F.when(F.col("__pos") == 0, F.lit("word")).otherwise(F.lit("letter")).alias("unit"),
+        "term",
+        "frequency",
     )
+    return tagged.groupBy(*by, "unit", "term").agg(F.sum("frequency").cast("bigint").alias("frequency"))
 
 
 def vocabulary_size(counts: DataFrame) -> DataFrame:
@@ -114,14 +126,6 @@ def band_thresholds(counts: DataFrame) -> DataFrame:
     return vocabulary_size(counts).select("n", *bd.thresholds(F.col("n")))
 
 
-def _totals(counts: DataFrame, unit: str, by: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*by).agg(
-        F.lit(unit).alias("unit"),
-        F.coalesce(F.sum("frequency"), F.lit(0)).cast("bigint").alias("total"),
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-    )
-
-
 def corpus_summary(
     corpus: DataFrame,
     column: str = "line",
@@ -133,10 +137,10 @@ def corpus_summary(
     Without ``by`` there are always exactly two rows. With ``by``, every group present in the
     corpus gets both rows, with zeros where it has no words or letters.
     """
-    tokens = token_counts(corpus, column, profile, by)
-    word = _totals(words_from_tokens(tokens, by), "word", by)
-    letter = _totals(letters_from_tokens(tokens, by), "letter", by)
-    both = word.unionByName(letter)
+    both = unit_counts(corpus, column, profile, by).groupBy(*by, "unit").agg(
+        F.sum("frequency").cast("bigint").alias("total"),
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+    )
     if by:
         groups = corpus.select(*by).distinct()
         units = F.explode(F.array(F.lit("word"), F.lit("letter"))).alias("unit")

@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiband.sources.tables import spread
+
 MODELS = ("amdahl", "overhead")
 # Relative tolerance below which the normal equations count as singular.
 SINGULAR = 1e-12
@@ -177,7 +179,9 @@ def predict_grid(models: DataFrame, model: str) -> DataFrame:
     """
     s_lo, s_hi, s_n = GRID_SIZES
     w_lo, w_hi, w_n = GRID_WORKERS[model]
-    fitted = models.where(F.col("c").isNotNull()).select("experiment_id", "c", "p", "k")
+    # Each model row becomes 5,000 grid rows: spread the (small) model table over the cores
+    # first so the explosion and anything written from it run in parallel.
+    fitted = spread(models.where(F.col("c").isNotNull()).select("experiment_id", "c", "p", "k"))
     sizes = fitted.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(s_n - 1))).alias("size_index")
     )
