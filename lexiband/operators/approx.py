@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,20 +26,25 @@ def approx_vocabulary_size(terms: DataFrame, column: str = "term", rsd: float =
 
 
 def _local_candidates(error: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = []
+    """Per partition: count its terms (Arrow ``value_counts``), keep those with a local share of
+    at least ``error``, and append the partition's total as a row with a null term."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = []
         total = 0
         for batch in batches:
-            total += len(batch)
-            parts.append(batch["term"].value_counts())
-        if not parts:
+            total += batch.num_rows
+            counted = pc.value_counts(batch.column(0))
+            tables.append(pa.table({"term": counted.field("values"), "n": counted.field("counts")}))
+        if not tables:
             return
-        counts = pd.concat(parts).groupby(level=0).sum()
-        keep = counts[counts >= error * total]
-        # The partition's total travels as a row with a null term.
-        yield pd.DataFrame(
-            {"term": list(keep.index) + [None], "frequency": list(keep.astype("int64").values) + [total]}
+        merged = pa.concat_tables(tables).group_by("term").aggregate([("n", "sum")])
+        keep = merged.filter(pc.greater_equal(merged["n_sum"], error * total))
+        terms = pa.concat_arrays([keep["term"].combine_chunks(), pa.array([None], pa.string())])
+        counts = pa.concat_arrays(
+            [keep["n_sum"].combine_chunks().cast(pa.int64()), pa.array([total], pa.int64())]
         )
+        yield pa.RecordBatch.from_arrays([terms, counts], names=["term", "frequency"])
 
     return run
 
@@ -48,7 +54,7 @@ def frequent_terms(terms: DataFrame, support: float = 0.001, error: float = 0.00
     if not 0 < 2 * error <= support:
         # Reporting at est >= error * T keeps every term of true share >= 2 * error.
         raise ValueError("need 0 < 2 * error <= support")
-    local = terms.select(F.col(column).alias("term")).mapInPandas(
+    local = terms.select(F.col(column).alias("term")).mapInArrow(
         _local_candidates(error), "term string, frequency bigint"
     )
     summed = local.groupBy("term").agg(F.sum("frequency").alias("est_frequency"))
