@@ -1,0 +1,69 @@
+"""The scaling experiment: time the band job over input sizes and degrees of parallelism.
+
+Inputs are the whole corpus repeated ``k`` times (every line ``k`` times), so the work grows
+with the corpus and no text is cut. Parallelism ``e`` stands in for the executor count: the
+input is spread over ``e`` tasks and every shuffle of the job has ``e`` partitions, so at most
+``e`` tasks of the job run at once. Runs go in the order repetition, size, parallelism, and
+each is recorded as one row in the run-log layout, ready for ``run_stats`` and the scaling fits.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import socket
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lexiband.plans.text_jobs import run_band_job
+from lexiband.session import fresh_folder
+from lexiband.sources.tables import RUN_LOG, read_table
+
+MB = 1 << 20
+
+
+def time_band_job(corpus: DataFrame, parallelism: int, dest: str) -> float:
+    """Run the band job with ``parallelism`` tasks per stage; return wall-clock seconds."""
+    spark = corpus.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(parallelism))
+    try:
+        start = time.perf_counter()
+        run_band_job(corpus.repartition(parallelism), dest)
+        return time.perf_counter() - start
+    finally:
+        spark.conf.set(key, before)
+
+
+def scaling_experiment(
+    spark: SparkSession,
+    root: str,
+    copies: Sequence[int] = (1, 2, 5),
+    parallelism: Sequence[int] = (2, 4, 6),
+    reps: int = 3,
+    dest: str | None = None,
+) -> DataFrame:
+    """Time the band job over ``copies`` x ``parallelism`` x ``reps`` runs of the corpus."""
+    dest = (dest or fresh_folder(spark, "scaling_experiment")).rstrip("/")
+    corpus = read_table(spark, root, "corpus_lines").select("line")
+    text_bytes = corpus.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    opened = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    experiment_id = f"{socket.gethostname()}/{opened:%Y%m%dT%H%M%S}"
+    rows = []
+    for rep in range(1, reps + 1):
+        for k in copies:
+            size_mb = max(1, math.ceil(k * text_bytes / MB))
+            data = corpus.select(F.explode(F.array_repeat(F.col("line"), k)).alias("line"))
+            for e in parallelism:
+                run_id = len(rows) + 1
+                started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                seconds = time_band_job(data, e, f"{dest}/runs/{run_id}")
+                logged = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+                rows.append(
+                    (run_id, experiment_id, f"data-{size_mb}MB.txt", size_mb, e, rep, started, round(seconds, 2), logged)
+                )
+    return spark.createDataFrame(rows, RUN_LOG)

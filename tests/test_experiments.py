@@ -1,0 +1,21 @@
+"""The scaling experiment records one run per (repetition, size, parallelism) in run-log form."""
+
+from __future__ import annotations
+
+from lexiband.operators import runs as ru
+from lexiband.plans import experiments as ex
+from lexiband.sources.tables import RUN_LOG
+
+
+def test_runs_are_recorded_in_order(spark, small_root, tmp_path):
+    runs = ex.scaling_experiment(spark, small_root, copies=(1, 8), parallelism=(1, 2), reps=2, dest=str(tmp_path))
+    assert runs.schema == RUN_LOG
+    rows = runs.orderBy("run_id").collect()
+    assert [(r.rep, r.executors) for r in rows] == [(1, 1), (1, 2), (1, 1), (1, 2), (2, 1), (2, 2), (2, 1), (2, 2)]
+    sizes = sorted({r.size_mb for r in rows})
+    # sizes are whole MB, rounded up, so the larger input reads as a larger size
+    assert len(sizes) == 2 and sizes[0] < sizes[1]
+    assert all(r.seconds > 0 and r.input_file == f"data-{r.size_mb}MB.txt" for r in rows)
+    assert len({r.experiment_id for r in rows}) == 1
+    stats = ru.run_stats(runs).collect()
+    assert len(stats) == 4 and all(s.n_runs == 2 for s in stats)
