@@ -8,7 +8,7 @@ from lexiband.sources.tables import RUN_LOG
 
 
 def test_runs_are_recorded_in_order(spark, small_root, tmp_path):
-    runs = ex.scaling_experiment(spark, small_root, copies=(1, 8), parallelism=(1, 2), reps=2, dest=str(tmp_path))
+    runs = ex.scaling_experiment(spark, small_root, copies=(1, 16), parallelism=(1, 2), reps=2, dest=str(tmp_path))
     assert runs.schema == RUN_LOG
     rows = runs.orderBy("run_id").collect()
     assert [(r.rep, r.executors) for r in rows] == [(1, 1), (1, 2), (1, 1), (1, 2), (2, 1), (2, 2), (2, 1), (2, 2)]
