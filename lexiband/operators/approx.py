@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -58,11 +58,9 @@ def frequent_terms(terms: DataFrame, support: float = 0.001, error: float = 0.00
         _local_candidates(error), "term string, frequency bigint"
     )
     summed = local.groupBy("term").agg(F.sum("frequency").alias("est_frequency"))
-    # One row per candidate plus the total: at most (partitions / error + 1) rows.
-    whole = Window.partitionBy()
-    with_total = summed.withColumn(
-        "__total", F.sum(F.when(F.col("term").isNull(), F.col("est_frequency"))).over(whole)
-    )
-    return with_total.where(
-        F.col("term").isNotNull() & (F.col("est_frequency") >= F.lit(error) * F.col("__total"))
+    # T, the number of occurrences, is the sum of the partition totals: one value, planned as a
+    # scalar subquery.
+    total = summed.where(F.col("term").isNull()).select(F.sum("est_frequency")).scalar()
+    return summed.where(
+        F.col("term").isNotNull() & (F.col("est_frequency") >= F.lit(error) * total)
     ).select("term", F.col("est_frequency").cast("bigint").alias("est_frequency"))

@@ -4,8 +4,9 @@ A log is one search: trial 1 is the baseline with every parameter at its lower b
 2-7 each move one parameter to its upper bound (screening), and trials 8-20 tune the three
 most influential parameters (search). A null parameter was left at its default.
 
-Windows here are partitioned by experiment and cover one log's trials (at most 20 rows after
-de-duplication), so none of them can grow with the number of logs.
+Windows here are partitioned by experiment (and parameter) and cover one log's trials, 20 in
+a complete log, so they do not grow with the number of logs. Everything that summarizes a
+whole log (best trial, gains, missing trials) is an aggregation with a map-side partial step.
 """
 
 from __future__ import annotations
@@ -213,6 +214,9 @@ def incomplete_logs(trials: DataFrame) -> DataFrame:
     """Logs that lack the baseline or any screening trial, with the trials that are missing."""
     lo, hi = SCREENING
     expected = F.sequence(F.lit(1), F.lit(hi))
-    present = trials.groupBy("experiment_id").agg(F.collect_set(F.when(F.col("trial") <= hi, F.col("trial"))).alias("__seen"))
-    missing = F.array_except(expected, F.col("__seen"))
+    # At most seven distinct values per log are collected.
+    present = trials.groupBy("experiment_id").agg(
+        F.collect_set(F.when(F.col("trial") <= hi, F.col("trial"))).alias("__seen")
+    )
+    missing = F.array_sort(F.array_except(expected, F.col("__seen")))
     return present.select("experiment_id", missing.alias("missing_trials")).where(F.size("missing_trials") > 0)

@@ -171,6 +171,11 @@ def approx_popular_words(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- per file
 
 
+def word_counts_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each word in each file: (file_name, term, frequency)."""
+    return ct.word_counts(corpus(spark, root), by=("file_name",))
+
+
 def letter_counts_per_file(spark: SparkSession, root: str) -> DataFrame:
     return ct.letter_counts(corpus(spark, root), by=("file_name",)).withColumnRenamed("term", "letter")
 
@@ -372,3 +377,5 @@ z AS (SELECT u.file_name, u.unit, coalesce(t.total, 0) AS total, coalesce(t.n, 0
 SELECT file_name, unit, total, n, (n + 19) // 20 AS popular_hi, 19 * n // 40 AS common_lo,
        (21 * n + 39) // 40 AS common_hi, 19 * n // 20 AS rare_lo FROM z
 """
+
+WORD_COUNTS_PER_FILE_SQL = PER_FILE_COUNTS + "SELECT file_name, term, frequency FROM counts WHERE unit = 'word'"

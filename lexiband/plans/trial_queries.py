@@ -269,10 +269,39 @@ FROM sizes z LEFT JOIN chosen c USING (experiment_id) LEFT JOIN best b USING (ex
 """
 
 
-def tuning_log_analysis_job(spark: SparkSession, root: str) -> DataFrame:
-    return tuning_summary(trials(spark, root), params_table(spark, root))
+def tuning_log_analysis_job(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Analyse every search log and write the results under ``dest``.
+
+    Writes the sensitivity ranking (``sensitivity``), each search's trace (``trace``) and step
+    deltas (``deltas``), the logs lacking the baseline or a screening trial with the trials
+    they miss (``incomplete``), and the per-log summary (``summary``) as Parquet tables;
+    returns the summary as written.
+    """
+    dest = (dest or fresh_folder(spark, "tuning_analysis")).rstrip("/")
+    all_trials = trials(spark, root)
+    params = params_table(spark, root)
+    tr.top_parameters(tr.param_sensitivity(all_trials), params).write.mode("overwrite").parquet(f"{dest}/sensitivity")
+    trace = tr.trial_trace(all_trials)
+    trace.write.mode("overwrite").parquet(f"{dest}/trace")
+    tr.trial_deltas(trace, params).write.mode("overwrite").parquet(f"{dest}/deltas")
+    tr.incomplete_logs(all_trials).write.mode("overwrite").parquet(f"{dest}/incomplete")
+    tuning_summary(all_trials, params).write.mode("overwrite").parquet(f"{dest}/summary")
+    return spark.read.parquet(f"{dest}/summary")
+
+
+def incomplete_search_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Logs lacking the baseline or any screening trial, with the trial numbers they miss."""
+    return tr.incomplete_logs(trials(spark, root))
 
 WRITE_TRIALS_SQL = "WITH " + _TRIALS + """
 SELECT experiment_id, trial, executor_allocation_ratio, batch_delay, initial_executors, default_parallelism,
        batch_size, scheduler_backlog_timeout, seconds AS execution_time FROM t
 """
+
+INCOMPLETE_SEARCH_LOGS_SQL = "WITH " + _TRIALS + """
+, seen AS (SELECT experiment_id, list(DISTINCT trial) FILTER (WHERE trial <= 7) AS s FROM t GROUP BY 1),
+miss AS (
+  SELECT experiment_id, list_sort(list_filter(range(1, 8), lambda x: NOT list_contains(coalesce(s, []), x))) AS m
+  FROM seen)
+SELECT experiment_id, m AS missing_trials FROM miss WHERE len(m) > 0
+"""

@@ -36,6 +36,7 @@ TRIAL_QUERIES = [
     "trial_running_best",
     "search_gain_over_baseline",
     "tuning_log_analysis_job",
+    "incomplete_search_logs",
 ]
 
 

@@ -34,6 +34,7 @@ WITH_SQL = [
     "corpus_summary",
     "format_band_lines",
     "letter_counts_per_file",
+    "word_counts_per_file",
     "document_word_bands",
 ]
 
