@@ -8,7 +8,6 @@ DuckDB SQL over a ``run_log`` view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lexiband.operators import runs as ru
 from lexiband.operators import scaling as sc

@@ -8,11 +8,8 @@ tables registered under their own names; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lexiband.functions import bands as bd
 from lexiband.operators import approx as ap
-from lexiband.functions import text as tx
 from lexiband.operators import bands as bo
 from lexiband.operators import counts as ct
 from lexiband.operators import ranking as rk
