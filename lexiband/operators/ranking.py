@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiband.session import checkpoint_root
+
 _PID = "__part"
 _MID = "__row_id"
 _COUNT = "__block_rows"
@@ -49,6 +51,7 @@ def exact_rank(
     merging the range partitions.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(by)
     order_cols = _as_columns(order)

@@ -31,11 +31,16 @@ def build_session(app_name: str = "lexiband", master: str | None = None) -> Spar
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and stage their outputs there, never in a machine-local folder.
+    Jobs cut lineage and stage their outputs there, never in a machine-local folder. Only when
+    the session names no checkpoint folder at all is one set, under the session's warehouse
+    folder (the shared table storage of a cluster).
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
