@@ -114,3 +114,27 @@ def test_lines_from_a_column_equal_a_file_scan(spark, tmp_path):
     _write(str(tmp_path / "t.txt"), text)
     df = spark.createDataFrame([(text,), (None,)], "v string")
     assert [r.line for r in lines_from(df, "v").collect()] == [r.line for r in read_text_lines(spark, str(tmp_path / "t.txt")).collect()]
+
+
+def test_job_from_the_command_line(tmp_path):
+    # a small made-up text; words: the x5, cat x2, mat x1, on x1, sat x1
+    text = tmp_path / "input.txt"
+    text.write_text("The cat sat on the mat.\nThe CAT; the the?\n", encoding="utf-8")
+    out = tmp_path / "out"
+    result = subprocess.run(
+        [sys.executable, "-m", "lexiband.plans.text_jobs", str(text), str(out)],
+        capture_output=True, text=True, timeout=300,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    words = []
+    for part in sorted(glob.glob(str(out / "unit=word" / "part-*"))):
+        words += open(part, encoding="utf-8").read().splitlines()
+    # n = 5: popular ranks 0-1, common 2-3, rare 4
+    assert words == [
+        "0, the, popular, 5",
+        "1, cat, popular, 2",
+        "2, mat, common, 1",
+        "3, on, common, 1",
+        "4, sat, rare, 1",
+    ]
+    assert glob.glob(str(out / "unit=letter" / "part-*"))
