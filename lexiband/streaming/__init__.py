@@ -1 +1 @@
-
+"""Structured Streaming forms of the counting jobs and the run-log ingest."""
