@@ -28,6 +28,9 @@ _COUNT = "__block_rows"
 _FIRST = "__block_first"
 _OFFSET = "__block_offset"
 
+# Largest block table (one row per partition and group) that is broadcast; about 100 bytes a row.
+MAX_BROADCAST_BLOCKS = 200_000
+
 
 def _as_columns(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -84,10 +87,11 @@ def exact_rank(
     offsets = blocks.select(*offsets_cols)
 
     if keys:
-        # The block table grows with the number of groups, so its size is not fixed up front;
-        # adaptive execution broadcasts it at run time when it turns out small.
+        # The block table grows with the number of groups, so its size is checked (a small job
+        # over the checkpointed rows) before it is broadcast; a larger one is shuffle-joined.
         cond = [tagged[_PID] == offsets[_PID]] + [tagged[k].eqNullSafe(offsets[k]) for k in keys]
-        joined = tagged.join(offsets, cond, "inner").drop(offsets[_PID])
+        right = F.broadcast(offsets) if offsets.count() <= MAX_BROADCAST_BLOCKS else offsets
+        joined = tagged.join(right, cond, "inner").drop(offsets[_PID])
         for k in keys:
             joined = joined.drop(offsets[k])
     else:

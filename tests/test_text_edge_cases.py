@@ -111,3 +111,14 @@ def test_grouped_rank_with_a_hot_group(spark):
         members = sorted([r for r in rows if r[0] == grp], key=lambda r: (-r[2], r[1]))
         for i, (_, term, _) in enumerate(members):
             assert got[(grp, term)] == (i, len(members))
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_grouped_rank_with_and_without_broadcast(spark, monkeypatch, limit):
+    monkeypatch.setattr(rk, "MAX_BROADCAST_BLOCKS", limit)
+    rows = [(f"g{i % 5}", f"t{i:04d}", i % 7) for i in range(500)]
+    df = spark.createDataFrame(rows, "grp string, term string, frequency bigint")
+    got = {(r.grp, r.term): r.rank for r in rk.rank_terms(df, by=("grp",)).collect()}
+    for grp in {g for g, _, _ in rows}:
+        members = sorted([r for r in rows if r[0] == grp], key=lambda r: (-r[2], r[1]))
+        assert [got[(grp, t)] for _, t, _ in members] == list(range(len(members)))
