@@ -89,7 +89,8 @@ def fit(obs: DataFrame, model: str) -> DataFrame:
     coef_c = F.when(good, F.col("a") + F.col("b"))
     coef_p = F.when(good, F.col("b") / (F.col("a") + F.col("b")))
     if model == "amdahl":
-        coef_k = F.when(good, F.lit(0.0))
+        # The model has no overhead term: k is fixed at 0, fitted or not.
+        coef_k = F.lit(0.0)
     else:
         coef_k = F.when(good, c("mt") - c("a") * c("mw") - c("b") * c("mz"))
     solved = solved.select(

@@ -171,7 +171,7 @@ ab AS (
             CASE WHEN D > 1e-12*Sww*Szz THEN (Sww*Szt - Swz*Swt) / D END AS b FROM s),
 fitted AS (
   SELECT *, CASE WHEN a + b <> 0 THEN a + b END AS c, CASE WHEN a + b <> 0 THEN b / (a + b) END AS p,
-         CASE WHEN a + b <> 0 THEN 0.0 END AS k, 2 AS params FROM ab)
+         0.0 AS k, 2 AS params FROM ab)
 """
 
 # Amdahl's law with an intercept: the same equations over sums about the means.

@@ -78,7 +78,9 @@ def test_degenerate_fits_are_null(spark):
     for model in sc.MODELS:
         fitted = {r.experiment_id: r for r in sc.fit(obs, model).collect()}
         for name in ("one_count", "single"):
-            assert fitted[name].c is None and fitted[name].p is None and fitted[name].k is None
+            assert fitted[name].c is None and fitted[name].p is None
+            # the plain model has no overhead term; the overhead model's k is a coefficient
+            assert fitted[name].k == (0.0 if model == "amdahl" else None)
             assert fitted[name].se_c is None
         assert {r.experiment_id: r.mse for r in sc.mse(obs, sc.fit(obs, model)).collect()}["single"] is None
     assert sc.score(obs, sc.fit(obs, "overhead")).count() == 0
@@ -147,7 +149,7 @@ def _log(path, seconds, lo, hi, tuned=None):
 def test_screening_ranking_and_summary(spark):
     lo = [0.5, 250.0, 1.0, 2.0, 1.0, 1.0]
     hi = [1.0, 6000.0, 12.0, 40.0, 16.0, 30.0]
-    # made-up timings: trial 5 and 7 tie in size of effect, so declaration order decides
+    # made-up timings: trials 5, 6 and 7 tie in size of effect, so declaration order decides
     secs = [100.0, 101.0, 103.0, 95.0, 110.0, 90.0, 110.0]
     rows = _log("n/experiments/1/dynamic.csv", secs, lo, hi)
     rows.append(rows[3])  # an exact repeat of a screening row
