@@ -41,7 +41,7 @@ class Profile:
 # (the curly quotes are U+201C and U+201D). Ranks start at 0.
 JOB = Profile("job", "[ ,.;:?!“”()'\\[\\]{}_-]", 0)
 
-# The published sample reports split at: space , . ; : ? ! " ( ) [ ] { } _ -
+# The report profile (the layout of the band reports) splits at: space , . ; : ? ! " ( ) [ ] { } _ -
 # The ASCII double quote splits; the apostrophe and the curly quotes do not. Ranks start at 1.
 REPORT = Profile("report", '[ ,.;:?!"()\\[\\]{}_-]', 1)
 
