@@ -49,23 +49,26 @@ def exact_rank(
     """Add ``rank_col``: each row's position in ``order`` within its ``by`` group, from ``base``.
 
     ``size_col``, if given, receives the number of rows in the row's group.
-    ``num_partitions`` sets the width of the range shuffle (default: the session's
-    ``spark.sql.shuffle.partitions``); an explicit width also keeps adaptive execution from
-    merging the range partitions.
+    ``num_partitions`` fixes the width of the range shuffle. By default the session's shuffle
+    width is used and adaptive execution may merge neighbouring range partitions of a small
+    input; merged partitions stay in key order, and the ids are taken after the merge.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(by)
     order_cols = _as_columns(order)
+    range_keys = [*[F.col(k) for k in keys], *order_cols]
+    if num_partitions:
+        ranged = df.repartitionByRange(num_partitions, *range_keys)
+    else:
+        ranged = df.repartitionByRange(*range_keys)
 
     # The partition and row ids are materialized once, in the cluster's reliable checkpoint
     # folder: the block counts and the rows must see the same range bounds, and a second
     # evaluation of the range shuffle would draw a different sample (and so different bounds).
     # This also cuts the lineage, so a lost executor does not renumber anything.
     tagged = (
-        df.repartitionByRange(parts, *[F.col(k) for k in keys], *order_cols)
-        .sortWithinPartitions(*[F.col(k) for k in keys], *order_cols)
+        ranged.sortWithinPartitions(*range_keys)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -122,3 +122,27 @@ def test_grouped_rank_with_and_without_broadcast(spark, monkeypatch, limit):
     for grp in {g for g, _, _ in rows}:
         members = sorted([r for r in rows if r[0] == grp], key=lambda r: (-r[2], r[1]))
         assert [got[(grp, t)] for _, t, _ in members] == list(range(len(members)))
+
+
+@pytest.mark.parametrize("advisory", ["1k", "16k"])
+def test_rank_when_adaptive_execution_merges_range_partitions(spark, advisory):
+    # Small sizes make adaptive execution merge some of the 8 range partitions (16k gives 4)
+    # or none (1k), instead of folding this small input into one.
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": advisory,
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        rows = [(f"w{(i * 7919) % 5003:05d}", (i * 31) % 17) for i in range(5003)]
+        df = spark.createDataFrame(rows, "term string, frequency bigint").repartition(6)
+        ranked = rk.rank_terms(df)
+        got = {r.term: (r.rank, r.n) for r in ranked.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == {t: (i, len(rows)) for i, (t, _) in enumerate(expected)}
