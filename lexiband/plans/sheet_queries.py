@@ -46,10 +46,14 @@ def measurement_sheet_export(spark: SparkSession, root: str, dest: str | None =
     timing sheets are read back and returned.
     """
     dest = (dest or fresh_folder(spark, "sheet_export")).rstrip("/")
-    runs = ru.distinct_runs(read_table(spark, root, "run_log"))
-    timings = ru.pivot_run_times(runs).withColumnRenamed("executors", "workers")
-    sh.write_sheets(timings, f"{dest}/timings", ru.MAX_REPS, with_row=False)
-    sh.write_start_sheets(ru.pivot_start_times(runs), f"{dest}/start_times", ru.MAX_REPS)
+    # The de-duplicated runs feed both kinds of sheet; they are kept for the job's duration.
+    runs = ru.distinct_runs(read_table(spark, root, "run_log")).persist()
+    try:
+        timings = ru.pivot_run_times(runs).withColumnRenamed("executors", "workers")
+        sh.write_sheets(timings, f"{dest}/timings", ru.MAX_REPS, with_row=False)
+        sh.write_start_sheets(ru.pivot_start_times(runs), f"{dest}/start_times", ru.MAX_REPS)
+    finally:
+        runs.unpersist()
     back = sh.read_sheets(spark, f"{dest}/timings", ru.MAX_REPS, with_row=False)
     return back.select("experiment_id", "size_mb", "workers", *[f"seconds_{r}" for r in range(1, ru.MAX_REPS + 1)])
 
@@ -78,9 +82,12 @@ def scaling_fit_job(spark: SparkSession, root: str, dest: str | None = None) ->
     ``dest``, and returns the models table as written.
     """
     dest = (dest or fresh_folder(spark, "scaling_fit")).rstrip("/")
-    obs = sheet_observations(sheet_rows(spark, root))
-    report = fit_report(obs)
-    report.write.mode("overwrite").partitionBy("model").parquet(f"{dest}/models")
+    # The observations feed two fits and two residual passes; they are kept while fitting.
+    obs = sheet_observations(sheet_rows(spark, root)).persist()
+    try:
+        fit_report(obs).write.mode("overwrite").partitionBy("model").parquet(f"{dest}/models")
+    finally:
+        obs.unpersist()
     models = spark.read.parquet(f"{dest}/models")
     grid = None
     for model in sc.MODELS:

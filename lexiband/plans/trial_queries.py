@@ -278,14 +278,19 @@ def tuning_log_analysis_job(spark: SparkSession, root: str, dest: str | None = N
     returns the summary as written.
     """
     dest = (dest or fresh_folder(spark, "tuning_analysis")).rstrip("/")
-    all_trials = trials(spark, root)
-    params = params_table(spark, root)
-    tr.top_parameters(tr.param_sensitivity(all_trials), params).write.mode("overwrite").parquet(f"{dest}/sensitivity")
-    trace = tr.trial_trace(all_trials)
-    trace.write.mode("overwrite").parquet(f"{dest}/trace")
-    tr.trial_deltas(trace, params).write.mode("overwrite").parquet(f"{dest}/deltas")
-    tr.incomplete_logs(all_trials).write.mode("overwrite").parquet(f"{dest}/incomplete")
-    tuning_summary(all_trials, params).write.mode("overwrite").parquet(f"{dest}/summary")
+    # The de-duplicated trials feed all five outputs; they are kept for the job's duration.
+    all_trials = trials(spark, root).persist()
+    try:
+        params = params_table(spark, root)
+        ranking = tr.top_parameters(tr.param_sensitivity(all_trials), params)
+        ranking.write.mode("overwrite").parquet(f"{dest}/sensitivity")
+        trace = tr.trial_trace(all_trials)
+        trace.write.mode("overwrite").parquet(f"{dest}/trace")
+        tr.trial_deltas(trace, params).write.mode("overwrite").parquet(f"{dest}/deltas")
+        tr.incomplete_logs(all_trials).write.mode("overwrite").parquet(f"{dest}/incomplete")
+        tuning_summary(all_trials, params).write.mode("overwrite").parquet(f"{dest}/summary")
+    finally:
+        all_trials.unpersist()
     return spark.read.parquet(f"{dest}/summary")
 
 
