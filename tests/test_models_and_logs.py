@@ -105,6 +105,7 @@ def _runs(spark, rows):
 
 
 def test_run_statistics_with_copies_failures_and_extra_reps(spark):
+    # a made-up run log with a copy, failures, a zero time and an extra repetition
     t0 = dt.datetime(2026, 1, 5, 9, 7, 3)
     rows = [
         (1, "e", "data-100MB.txt", 100, 2, 1, t0, 10.0, t0),

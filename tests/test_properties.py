@@ -15,8 +15,8 @@ from lexiband.operators import sheets as sh
 from lexiband.plans import sheet_queries as sq
 from lexiband.sources.tables import read_table
 
-# Pieces random texts are made of: letters, delimiters of both profiles, control characters,
-# line breaks, digits, accented and non-Latin letters, and other spaces.
+# Pieces the random texts (made up for these tests) are built from: letters, delimiters of both
+# profiles, control characters, line breaks, digits, accented and non-Latin letters, other spaces.
 PIECES = list("abcdeXYZ") + list(" ,.;:?!“”()'[]{}_-\"") + ["\t", "\x0c", "\x00", "\r\n", "\r", "\n"] + list(
     "09éßΣж 　/@’"
 )

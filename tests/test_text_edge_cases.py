@@ -52,7 +52,7 @@ def test_read_lines_keeps_empty_lines(spark):
 
 
 def vocabulary(spark, n):
-    """n distinct terms with strictly decreasing frequencies."""
+    """n made-up distinct terms with strictly decreasing frequencies."""
     rows = [(f"t{i:03d}", n - i) for i in range(n)]
     return spark.createDataFrame(rows, "term string, frequency bigint")
 
