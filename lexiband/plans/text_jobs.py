@@ -2,17 +2,17 @@
 
 Run it on text files from the command line::
 
-    spark-submit -m lexiband.plans.text_jobs INPUT [OUTPUT]
-    python -m lexiband.plans.text_jobs INPUT [OUTPUT]
+    python -m lexiband.plans.text_jobs INPUT [OUTPUT] [--profile job|report] [--column NAME]
 
-INPUT is a text file or folder (one line per line), or a ``.parquet`` table with a ``line``
-column. Word bands go to ``OUTPUT/unit=word`` and letter bands to ``OUTPUT/unit=letter`` as
-'rank, term, category, frequency' lines; a rerun replaces them. Without OUTPUT the job
-writes to a fresh folder under ``spark.checkpoint.dir``.
+INPUT is a text file or folder (one line per line), or a ``.parquet`` table whose text column
+is ``line`` (or NAME). Word bands go to ``OUTPUT/unit=word`` and letter bands to
+``OUTPUT/unit=letter`` as 'rank, term, category, frequency' lines; a rerun replaces them.
+Without OUTPUT the job writes to a fresh folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import argparse
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from lexiband.sources import band_files as bf
 from lexiband.sources.text import read_text_lines
 from lexiband.plans.text_queries import corpus
 
-USAGE = "usage: python -m lexiband.plans.text_jobs INPUT [OUTPUT]"
+USAGE = "usage: python -m lexiband.plans.text_jobs INPUT [OUTPUT] [--profile job|report] [--column NAME]"
 
 
 def run_band_job(corpus: DataFrame, dest: str, column: str = "line", profile: str = "job") -> DataFrame:
@@ -71,21 +71,28 @@ def text_band_job_per_file(spark: SparkSession, root: str, dest: str | None = No
     )
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as lines, or a Parquet table with a ``line`` column."""
+def read_corpus(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Text files as lines, or a Parquet table's text column, as a ``line`` column."""
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("line")
+        return spark.read.parquet(path).select(F.col(column).alias("line"))
     return read_text_lines(spark, path)
 
 
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
-    if not args or args[0] in ("-h", "--help"):
+    positional = [a for a in args if not a.startswith("-")]
+    if not positional or "-h" in args or "--help" in args:
         print(USAGE, file=sys.stderr)
         return 1
+    parser = argparse.ArgumentParser(prog="lexiband.plans.text_jobs", usage=USAGE)
+    parser.add_argument("input")
+    parser.add_argument("output", nargs="?")
+    parser.add_argument("--profile", choices=("job", "report"), default="job")
+    parser.add_argument("--column", default="line")
+    opts = parser.parse_args(args)
     spark = build_session("lexiband-band-job")
-    dest = args[1] if len(args) > 1 else fresh_folder(spark, "band_job")
-    bands = run_band_job(read_corpus(spark, args[0]), dest)
+    dest = opts.output or fresh_folder(spark, "band_job")
+    bands = run_band_job(read_corpus(spark, opts.input, opts.column), dest, profile=opts.profile)
     counts = {r.unit: r[1] for r in bands.groupBy("unit").count().collect()}
     print(f"wrote {counts.get('word', 0)} word and {counts.get('letter', 0)} letter band lines to {dest}")
     return 0

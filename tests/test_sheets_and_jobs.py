@@ -138,3 +138,26 @@ def test_job_from_the_command_line(tmp_path):
         "4, sat, rare, 1",
     ]
     assert glob.glob(str(out / "unit=letter" / "part-*"))
+
+
+def test_job_over_a_table_column_with_the_report_profile(spark, tmp_path):
+    # made-up documents: "it's" stays whole under the report profile, "old" splits off quotes
+    table = str(tmp_path / "docs.parquet")
+    spark.createDataFrame([("it's an \"old\" mill",), ("an old mill",)], "text string").write.parquet(table)
+    out = tmp_path / "out"
+    result = subprocess.run(
+        [sys.executable, "-m", "lexiband.plans.text_jobs", table, str(out), "--profile", "report", "--column", "text"],
+        capture_output=True, text=True, timeout=300,
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    words = []
+    for part in sorted(glob.glob(str(out / "unit=word" / "part-*"))):
+        words += open(part, encoding="utf-8").read().splitlines()
+    # report profile: ranks from 1; n = 3 (an 2, mill 2, old 2): popular 1, common 1-2, rare 2-3
+    assert words == [
+        "1, an, popular, 2",
+        "1, an, common, 2",
+        "2, mill, common, 2",
+        "2, mill, rare, 2",
+        "3, old, rare, 2",
+    ]
