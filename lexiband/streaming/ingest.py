@@ -38,16 +38,20 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     """Upsert one batch of raw run records into ``table``/runs and ``table``/quarantine."""
     spark = batch.sparkSession
-    tagged = batch.dropDuplicates(["run_id"]).withColumn("reason", invalid_reason(batch))
-    for name, rows in (
-        ("runs", tagged.where(F.col("reason").isNull()).select(*RUN_COLUMNS)),
-        ("quarantine", tagged.where(F.col("reason").isNotNull())),
-    ):
-        target = f"{table}/{name}"
-        seen = _earlier(spark, target, batch_id)
-        if seen is not None:
-            rows = rows.join(seen, "run_id", "left_anti")
-        rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    # Both outputs come from the same de-duplicated batch; it is kept while they are written.
+    tagged = batch.dropDuplicates(["run_id"]).withColumn("reason", invalid_reason(batch)).persist()
+    try:
+        for name, rows in (
+            ("runs", tagged.where(F.col("reason").isNull()).select(*RUN_COLUMNS)),
+            ("quarantine", tagged.where(F.col("reason").isNotNull())),
+        ):
+            target = f"{table}/{name}"
+            seen = _earlier(spark, target, batch_id)
+            if seen is not None:
+                rows = rows.join(seen, "run_id", "left_anti")
+            rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    finally:
+        tagged.unpersist()
 
 
 def start_ingest(run_log: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
