@@ -1,11 +1,11 @@
 """Merge a raw run log into a clean runs table, batch by batch.
 
-Each micro-batch of new run records is de-duplicated by run_id, split into valid runs and
-quarantined rows (with a reason), and merged: a run_id already stored in an earlier batch is
-skipped, so re-delivered copies never enter twice however late they come. Every batch writes
-only its own ``batch_id=N`` folders, overwriting them if the batch is replayed after a stop,
-and compares against batches before N only; together with the stream checkpoint this makes a
-restart lose nothing and duplicate nothing.
+The stream is de-duplicated by run_id in Spark's state store (no watermark), so a run_id
+reaches the table once however late a re-delivered copy arrives, and no batch has to look
+at earlier ones. Each micro-batch of first-seen runs is split into valid runs and quarantined
+rows with a reason, and writes only its own ``batch_id=N`` folders, overwriting them if the
+batch is replayed after a stop. With the checkpointed offsets and state, a restart loses
+nothing and duplicates nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexiband.session import path_exists
 
 RUN_COLUMNS = ("run_id", "experiment_id", "size_mb", "executors", "rep", "started_at", "seconds")
 
@@ -29,35 +28,25 @@ def invalid_reason(df: DataFrame) -> Column:
     )
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("run_id")
-
-
 def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
-    """Upsert one batch of raw run records into ``table``/runs and ``table``/quarantine."""
-    spark = batch.sparkSession
-    # Both outputs come from the same de-duplicated batch; it is kept while they are written.
-    tagged = batch.dropDuplicates(["run_id"]).withColumn("reason", invalid_reason(batch)).persist()
+    """Write one batch of first-seen run records to ``table``/runs and ``table``/quarantine."""
+    # Both outputs come from the same batch; it is kept while they are written.
+    tagged = batch.withColumn("reason", invalid_reason(batch)).persist()
     try:
         for name, rows in (
             ("runs", tagged.where(F.col("reason").isNull()).select(*RUN_COLUMNS)),
             ("quarantine", tagged.where(F.col("reason").isNotNull())),
         ):
-            target = f"{table}/{name}"
-            seen = _earlier(spark, target, batch_id)
-            if seen is not None:
-                rows = rows.join(seen, "run_id", "left_anti")
-            rows.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+            rows.write.mode("overwrite").parquet(f"{table}/{name}/batch_id={batch_id}")
     finally:
         tagged.unpersist()
 
 
 def start_ingest(run_log: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Start merging a stream of run records into ``table``."""
+    first_seen = run_log.dropDuplicates(["run_id"])
     writer = (
-        run_log.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table))
+        first_seen.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
