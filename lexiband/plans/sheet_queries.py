@@ -75,15 +75,14 @@ def fit_report(obs: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def scaling_fit_job(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Fit both run-time models to every experiment's measurement sheets.
-
-    Writes the models table (partitioned by model) and each model's prediction grid under
-    ``dest``, and returns the models table as written.
-    """
-    dest = (dest or fresh_folder(spark, "scaling_fit")).rstrip("/")
+def fit_sheets(rows: DataFrame, dest: str) -> DataFrame:
+    """Fit both run-time models to sheet rows (experiment_id, size_mb, row_no, workers,
+    seconds_1..3) and write the models table (partitioned by model) and each model's
+    prediction grid under ``dest``; return the models table as written."""
+    spark = rows.sparkSession
+    dest = dest.rstrip("/")
     # The observations feed two fits and two residual passes; they are kept while fitting.
-    obs = sheet_observations(sheet_rows(spark, root)).persist()
+    obs = sheet_observations(rows).persist()
     try:
         fit_report(obs).write.mode("overwrite").partitionBy("model").parquet(f"{dest}/models")
     finally:
@@ -97,6 +96,19 @@ def scaling_fit_job(spark: SparkSession, root: str, dest: str | None = None) ->
     return models.select("experiment_id", "model", "n_obs", "c", "p", "k", "se_c", "se_p", "se_k", "mse")
 
 
+def scaling_fit_job(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Fit both run-time models to every experiment's measurement sheets (the
+    ``timing_sheets`` table) and write models and prediction grids."""
+    return fit_sheets(sheet_rows(spark, root), dest or fresh_folder(spark, "scaling_fit"))
+
+
+def scaling_fit_from_files(spark: SparkSession, sheets_root: str, dest: str | None = None) -> DataFrame:
+    """The same job over sheet files kept as
+    '<node>/experiments/<stamp>/measurements/data-<size>MB.csv', read by header name."""
+    rows = sh.read_measurement_files(spark, sheets_root)
+    return fit_sheets(rows, dest or fresh_folder(spark, "scaling_fit"))
+
+
 # =========================================================================== DuckDB statements
 
 _SHEETS = r"""

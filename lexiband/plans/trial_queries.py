@@ -269,19 +269,19 @@ FROM sizes z LEFT JOIN chosen c USING (experiment_id) LEFT JOIN best b USING (ex
 """
 
 
-def tuning_log_analysis_job(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
-    """Analyse every search log and write the results under ``dest``.
+def analyse_trials(all_trials: DataFrame, params: DataFrame, dest: str) -> DataFrame:
+    """Analyse search logs given as trials (experiment_id, trial, parameters, seconds).
 
     Writes the sensitivity ranking (``sensitivity``), each search's trace (``trace``) and step
     deltas (``deltas``), the logs lacking the baseline or a screening trial with the trials
-    they miss (``incomplete``), and the per-log summary (``summary``) as Parquet tables;
-    returns the summary as written.
+    they miss (``incomplete``), and the per-log summary (``summary``) as Parquet tables under
+    ``dest``; returns the summary as written.
     """
-    dest = (dest or fresh_folder(spark, "tuning_analysis")).rstrip("/")
-    # The de-duplicated trials feed all five outputs; they are kept for the job's duration.
-    all_trials = trials(spark, root).persist()
+    spark = all_trials.sparkSession
+    dest = dest.rstrip("/")
+    # The trials feed all five outputs; they are kept for the job's duration.
+    all_trials = all_trials.persist()
     try:
-        params = params_table(spark, root)
         ranking = tr.top_parameters(tr.param_sensitivity(all_trials), params)
         ranking.write.mode("overwrite").parquet(f"{dest}/sensitivity")
         trace = tr.trial_trace(all_trials)
@@ -294,6 +294,27 @@ def tuning_log_analysis_job(spark: SparkSession, root: str, dest: str | None = N
     return spark.read.parquet(f"{dest}/summary")
 
 
+def tuning_log_analysis_job(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Analyse every search log in the ``tuning_trials`` table and write the results."""
+    return analyse_trials(
+        trials(spark, root), params_table(spark, root), dest or fresh_folder(spark, "tuning_analysis")
+    )
+
+
+def tuning_analysis_from_files(
+    spark: SparkSession, logs_root: str, params: DataFrame, dest: str | None = None
+) -> DataFrame:
+    """The same analysis over log files kept as '<node>/experiments/<stamp>/dynamic.csv',
+    read by column name (their column order may differ from log to log)."""
+    names = [r.param for r in params.select("param").collect()]
+    logs = read_trial_files(spark, logs_root, names)
+    # A log may repeat a row; each (experiment, trial) counts once, as in the table.
+    logged = logs.dropDuplicates(["experiment_id", "trial"]).select(
+        "experiment_id", "trial", *names, F.col("execution_time").alias("seconds")
+    )
+    return analyse_trials(logged, params, dest or fresh_folder(spark, "tuning_analysis"))
+
+
 def incomplete_search_logs(spark: SparkSession, root: str) -> DataFrame:
     """Logs lacking the baseline or any screening trial, with the trial numbers they miss."""
     return tr.incomplete_logs(trials(spark, root))

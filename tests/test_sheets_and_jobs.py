@@ -161,3 +161,44 @@ def test_job_over_a_table_column_with_the_report_profile(spark, tmp_path):
         "2, mill, rare, 2",
         "3, old, rare, 2",
     ]
+
+
+def _csv_cell(v):
+    return "" if v is None else repr(float(v)) if isinstance(v, float) else str(v)
+
+
+def test_jobs_over_files_equal_jobs_over_tables(spark, small_root, tmp_path):
+    from conftest import normalized
+    from lexiband.plans import trial_queries as trq
+    from lexiband.sources.tables import PARAM_NAMES
+
+    # Sheet files in the layout experiments leave behind, built here from the table's rows.
+    sheets = {}
+    for r in sq.sheet_rows(spark, small_root).collect():
+        sheets.setdefault((r.experiment_id, r.size_mb), []).append(r)
+    root = tmp_path / "files"
+    for (exp, size), rows in sheets.items():
+        body = "Workers,Execution Time 1,Execution Time 2,Execution Time 3\r\n" + "".join(
+            ",".join(_csv_cell(v) for v in (r.workers, r.seconds_1, r.seconds_2, r.seconds_3)) + "\r\n"
+            for r in sorted(rows, key=lambda r: r.row_no)
+        )
+        _write(str(root / exp / "measurements" / f"data-{size}MB.csv"), body)
+    from_files = sq.scaling_fit_from_files(spark, str(root), str(tmp_path / "fit_files"))
+    from_table = sq.scaling_fit_job(spark, small_root, str(tmp_path / "fit_table"))
+    assert normalized(map(tuple, from_files.collect()), 6) == normalized(map(tuple, from_table.collect()), 6)
+
+    # Search logs with a column order of their own, one file per log.
+    logs = {}
+    for r in trq.trials(spark, small_root).collect():
+        logs.setdefault(r.experiment_id, []).append(r)
+    order = list(reversed(PARAM_NAMES))
+    for exp, rows in logs.items():
+        body = "Trial," + ",".join(order) + ",Execution Time\n" + "".join(
+            ",".join([str(r.trial), *[_csv_cell(r[p]) for p in order], _csv_cell(r.seconds)]) + "\n"
+            for r in sorted(rows, key=lambda r: r.trial)
+        )
+        _write(str(root / exp / "dynamic.csv"), body)
+    params = trq.params_table(spark, small_root)
+    got = trq.tuning_analysis_from_files(spark, str(root), params, str(tmp_path / "tuning_files"))
+    expected = trq.tuning_log_analysis_job(spark, small_root, str(tmp_path / "tuning_table"))
+    assert normalized(map(tuple, got.collect())) == normalized(map(tuple, expected.collect()))
