@@ -61,13 +61,13 @@ def search_gain_over_baseline(spark: SparkSession, root: str) -> DataFrame:
     return tr.search_gain(trials(spark, root))
 
 
-def tuning_summary(all_trials: DataFrame, params: DataFrame) -> DataFrame:
+def tuning_summary(all_trials: DataFrame, params: DataFrame, names=PARAM_NAMES) -> DataFrame:
     """Per log: the three selected parameters, the best trial and the number of trials."""
-    ranked = tr.top_parameters(tr.param_sensitivity(all_trials), params)
+    ranked = tr.top_parameters(tr.param_sensitivity(all_trials, names), params)
     chosen = ranked.where(F.col("selected")).groupBy("experiment_id").agg(
         *[F.max(F.when(F.col("position") == i, F.col("param"))).alias(f"selected_{i}") for i in (1, 2, 3)]
     )
-    best = tr.best_trial(all_trials).select(
+    best = tr.best_trial(all_trials, names).select(
         "experiment_id", F.col("trial").alias("best_trial"), F.col("seconds").alias("best_seconds")
     )
     sizes = all_trials.groupBy("experiment_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_trials"))
@@ -269,8 +269,9 @@ FROM sizes z LEFT JOIN chosen c USING (experiment_id) LEFT JOIN best b USING (ex
 """
 
 
-def analyse_trials(all_trials: DataFrame, params: DataFrame, dest: str) -> DataFrame:
-    """Analyse search logs given as trials (experiment_id, trial, parameters, seconds).
+def analyse_trials(all_trials: DataFrame, params: DataFrame, dest: str, names=PARAM_NAMES) -> DataFrame:
+    """Analyse search logs given as trials (experiment_id, trial, parameter columns ``names``,
+    seconds).
 
     Writes the sensitivity ranking (``sensitivity``), each search's trace (``trace``) and step
     deltas (``deltas``), the logs lacking the baseline or a screening trial with the trials
@@ -282,13 +283,13 @@ def analyse_trials(all_trials: DataFrame, params: DataFrame, dest: str) -> DataF
     # The trials feed all five outputs; they are kept for the job's duration.
     all_trials = all_trials.persist()
     try:
-        ranking = tr.top_parameters(tr.param_sensitivity(all_trials), params)
+        ranking = tr.top_parameters(tr.param_sensitivity(all_trials, names), params)
         ranking.write.mode("overwrite").parquet(f"{dest}/sensitivity")
-        trace = tr.trial_trace(all_trials)
+        trace = tr.trial_trace(all_trials, names)
         trace.write.mode("overwrite").parquet(f"{dest}/trace")
         tr.trial_deltas(trace, params).write.mode("overwrite").parquet(f"{dest}/deltas")
         tr.incomplete_logs(all_trials).write.mode("overwrite").parquet(f"{dest}/incomplete")
-        tuning_summary(all_trials, params).write.mode("overwrite").parquet(f"{dest}/summary")
+        tuning_summary(all_trials, params, names).write.mode("overwrite").parquet(f"{dest}/summary")
     finally:
         all_trials.unpersist()
     return spark.read.parquet(f"{dest}/summary")
@@ -312,7 +313,7 @@ def tuning_analysis_from_files(
     logged = logs.dropDuplicates(["experiment_id", "trial"]).select(
         "experiment_id", "trial", *names, F.col("execution_time").alias("seconds")
     )
-    return analyse_trials(logged, params, dest or fresh_folder(spark, "tuning_analysis"))
+    return analyse_trials(logged, params, dest or fresh_folder(spark, "tuning_analysis"), names)
 
 
 def incomplete_search_logs(spark: SparkSession, root: str) -> DataFrame:
