@@ -26,18 +26,22 @@ def _div(numerator: Column, divisor: int) -> Column:
 
 
 def popular_hi(n: Column) -> Column:
+    """ceil(0.05 n): the last rank of the popular band."""
     return _div(n + F.lit(19), 20)
 
 
 def common_lo(n: Column) -> Column:
+    """floor(0.475 n): the first rank of the common band."""
     return _div(n * F.lit(19), 40)
 
 
 def common_hi(n: Column) -> Column:
+    """ceil(0.525 n): the last rank of the common band."""
     return _div(n * F.lit(21) + F.lit(39), 40)
 
 
 def rare_lo(n: Column) -> Column:
+    """floor(0.95 n): the first rank of the rare band."""
     return _div(n * F.lit(19), 20)
 
 

@@ -37,6 +37,7 @@ def select_bands(
 def ranked_words(
     corpus: DataFrame, column: str = "line", profile: str | tx.Profile = "job", by: Sequence[str] = ()
 ) -> DataFrame:
+    """Word counts with their exact rank and n."""
     prof = tx.profile(profile)
     return rk.rank_terms(ct.word_counts(corpus, column, prof, by), base=prof.base, by=by)
 
@@ -44,6 +45,7 @@ def ranked_words(
 def ranked_letters(
     corpus: DataFrame, column: str = "line", profile: str | tx.Profile = "job", by: Sequence[str] = ()
 ) -> DataFrame:
+    """Letter counts with their rank and n (at most 26 rows per group)."""
     prof = tx.profile(profile)
     return rk.rank_terms(ct.letter_counts(corpus, column, by), base=prof.base, by=by, bounded=True)
 

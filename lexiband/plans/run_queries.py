@@ -27,26 +27,32 @@ def run_observations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Successful runs, mean and sample standard deviation of time per cell."""
     return ru.run_stats(runs(spark, root))
 
 
 def pivot_run_times(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cell with the time of each repetition 1-5."""
     return ru.pivot_run_times(runs(spark, root))
 
 
 def pivot_start_times(spark: SparkSession, root: str) -> DataFrame:
+    """One row per cell with a label and each repetition's formatted start time."""
     return ru.pivot_start_times(runs(spark, root))
 
 
 def run_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """MB per second of mean run time per cell."""
     return ru.run_throughput(runs(spark, root))
 
 
 def speedup_by_workers(spark: SparkSession, root: str) -> DataFrame:
+    """Speed-up and efficiency of each executor count against the fewest measured."""
     return ru.speedup_by_workers(runs(spark, root))
 
 
 def approx_run_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile time per size and executor count."""
     return ru.approx_run_time_quantiles(runs(spark, root))
 
 
@@ -55,27 +61,33 @@ def _fit(spark: SparkSession, root: str, model: str) -> DataFrame:
 
 
 def fit_amdahl(spark: SparkSession, root: str) -> DataFrame:
+    """Amdahl's law fitted per experiment: n_obs, c, p and k = 0."""
     return _fit(spark, root, "amdahl").select("experiment_id", "n_obs", "c", "p", "k")
 
 
 def fit_amdahl_overhead(spark: SparkSession, root: str) -> DataFrame:
+    """Amdahl's law with a fixed overhead k fitted per experiment."""
     return _fit(spark, root, "overhead").select("experiment_id", "n_obs", "c", "p", "k")
 
 
 def fit_std_errors_amdahl(spark: SparkSession, root: str) -> DataFrame:
+    """Standard errors of the Amdahl fit's coefficients."""
     return _fit(spark, root, "amdahl").select("experiment_id", "se_c", "se_p", "se_k")
 
 
 def fit_std_errors_overhead(spark: SparkSession, root: str) -> DataFrame:
+    """Standard errors of the overhead model's coefficients."""
     return _fit(spark, root, "overhead").select("experiment_id", "se_c", "se_p", "se_k")
 
 
 def fit_mse_amdahl(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared residual of the Amdahl fit."""
     obs = run_observations(spark, root)
     return sc.mse(obs, sc.fit(obs, "amdahl"))
 
 
 def fit_mse_overhead(spark: SparkSession, root: str) -> DataFrame:
+    """Mean squared residual of the overhead model."""
     obs = run_observations(spark, root)
     return sc.mse(obs, sc.fit(obs, "overhead"))
 
@@ -96,6 +108,7 @@ def predict_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_model_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Residual variance of both models and the better one, per experiment."""
     obs = run_observations(spark, root)
     return sc.compare(obs, sc.fit(obs, "amdahl"), sc.fit(obs, "overhead"))
 

@@ -18,6 +18,7 @@ from lexiband.sources.tables import read_table
 
 
 def sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Stored sheet rows, each once, tagged with experiment and size."""
     return sh.sheet_rows(read_table(spark, root, "timing_sheets"))
 
 
@@ -59,6 +60,7 @@ def measurement_sheet_export(spark: SparkSession, root: str, dest: str | None =
 
 
 def sheet_observations(rows: DataFrame) -> DataFrame:
+    """Fit observations (experiment_id, w, e, z, t) from sheet rows."""
     return sc.observations(sh.unpivot_sheet(rows), "size_mb", "workers", "seconds")
 
 

@@ -28,6 +28,7 @@ def _empty(spark: SparkSession, ddl: str) -> DataFrame:
 
 
 def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts kept up to date as lines arrive; the result once all have arrived."""
     out = _run(spark, root, "corpus_lines", CORPUS_LINES, "stream_word_counts", sj.start_word_counts)
     if not path_exists(spark, out):
         return _empty(spark, "term string, frequency bigint")
@@ -35,6 +36,7 @@ def streaming_word_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_letter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Letter counts kept up to date as lines arrive."""
     out = _run(spark, root, "corpus_lines", CORPUS_LINES, "stream_letter_counts", sj.start_letter_counts)
     if not path_exists(spark, out):
         return _empty(spark, "term string, frequency bigint")
@@ -42,6 +44,7 @@ def streaming_letter_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_word_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Word bands refreshed after every batch; the bands of the last one."""
     out = _run(spark, root, "corpus_lines", CORPUS_LINES, "stream_word_bands", sj.start_word_bands)
     if not path_exists(spark, out):
         return _empty(spark, "rank bigint, term string, category string, frequency bigint")
@@ -49,6 +52,7 @@ def streaming_word_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Run statistics kept up to date as run records arrive, each run_id once."""
     out = _run(spark, root, "run_log", RUN_LOG, "stream_run_stats", sj.start_run_stats)
     if not path_exists(spark, out):
         return _empty(

@@ -59,30 +59,37 @@ def extract_letters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each distinct word in the whole corpus."""
     return ct.word_counts(corpus(spark, root))
 
 
 def letter_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each letter a-z that occurs in the corpus."""
     return ct.letter_counts(corpus(spark, root))
 
 
 def vocabulary_size_words(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct words."""
     return ct.vocabulary_size(word_counts(spark, root))
 
 
 def vocabulary_size_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Exact number of distinct letters that occur (0 to 26)."""
     return ct.vocabulary_size(letter_counts(spark, root))
 
 
 def sort_words_by_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Word counts by frequency descending, ties alphabetical (a distributed sort)."""
     return rk.sort_by_frequency(word_counts(spark, root))
 
 
 def sort_letters_by_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Letter counts by frequency descending, ties alphabetical."""
     return rk.sort_by_frequency(letter_counts(spark, root))
 
 
 def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Word and letter totals, vocabulary sizes and band bounds: one row per unit."""
     return ct.corpus_summary(corpus(spark, root))
 
 
@@ -90,42 +97,52 @@ def corpus_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rank_words(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct word with its exact 0-based rank and the vocabulary size n."""
     return bo.ranked_words(corpus(spark, root)).select("rank", "term", "frequency", "n")
 
 
 def rank_letters(spark: SparkSession, root: str) -> DataFrame:
+    """Every letter that occurs with its exact 0-based rank and n."""
     return bo.ranked_letters(corpus(spark, root)).select("rank", "term", "frequency", "n")
 
 
 def band_thresholds_words(spark: SparkSession, root: str) -> DataFrame:
+    """The word vocabulary size and the four band bounds."""
     return ct.band_thresholds(word_counts(spark, root))
 
 
 def band_thresholds_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The letter vocabulary size and the four band bounds."""
     return ct.band_thresholds(letter_counts(spark, root))
 
 
 def popular_words(spark: SparkSession, root: str) -> DataFrame:
+    """The popular band of words: ranks 0 to ceil(0.05 n)."""
     return bo.word_bands(corpus(spark, root), categories=("popular",))
 
 
 def common_words(spark: SparkSession, root: str) -> DataFrame:
+    """The common band of words: ranks floor(0.475 n) to ceil(0.525 n)."""
     return bo.word_bands(corpus(spark, root), categories=("common",))
 
 
 def rare_words(spark: SparkSession, root: str) -> DataFrame:
+    """The rare band of words: ranks from floor(0.95 n) to the end."""
     return bo.word_bands(corpus(spark, root), categories=("rare",))
 
 
 def popular_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The popular band of letters."""
     return bo.letter_bands(corpus(spark, root), categories=("popular",))
 
 
 def common_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The common band of letters."""
     return bo.letter_bands(corpus(spark, root), categories=("common",))
 
 
 def rare_letters(spark: SparkSession, root: str) -> DataFrame:
+    """The rare band of letters."""
     return bo.letter_bands(corpus(spark, root), categories=("rare",))
 
 
@@ -174,10 +191,12 @@ def word_counts_per_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def letter_counts_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each letter in each file: (file_name, letter, frequency)."""
     return ct.letter_counts(corpus(spark, root), by=("file_name",)).withColumnRenamed("term", "letter")
 
 
 def corpus_summary_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Totals, vocabulary sizes and band bounds per file and unit; zeros for a file without words or letters."""
     return ct.corpus_summary(corpus(spark, root), by=("file_name",))
 
 

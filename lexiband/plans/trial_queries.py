@@ -17,10 +17,12 @@ from lexiband.sources.tables import PARAM_NAMES, read_table
 
 
 def trials(spark: SparkSession, root: str) -> DataFrame:
+    """The search logs as one row per distinct trial."""
     return tr.distinct_trials(read_table(spark, root, "tuning_trials"))
 
 
 def params_table(spark: SparkSession, root: str) -> DataFrame:
+    """The searched parameters: position, name, range and how they are submitted."""
     return read_table(spark, root, "tuning_params")
 
 
@@ -30,34 +32,42 @@ def read_trials(spark: SparkSession, root: str) -> DataFrame:
 
 
 def param_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    """Each screening trial's changed parameter and change in run time."""
     return tr.param_sensitivity(trials(spark, root))
 
 
 def top_parameters(spark: SparkSession, root: str) -> DataFrame:
+    """Screened parameters ordered by effect; the top three selected."""
     return tr.top_parameters(tr.param_sensitivity(trials(spark, root)), params_table(spark, root))
 
 
 def trial_trace(spark: SparkSession, root: str) -> DataFrame:
+    """The search phase of each log, one row per iteration and tuned parameter."""
     return tr.trial_trace(trials(spark, root))
 
 
 def trial_deltas(spark: SparkSession, root: str) -> DataFrame:
+    """Changes between consecutive search iterations and their ratio."""
     return tr.trial_deltas(tr.trial_trace(trials(spark, root)), params_table(spark, root))
 
 
 def next_search_step(spark: SparkSession, root: str) -> DataFrame:
+    """The value the search's update proposes next for each tuned parameter."""
     return tr.next_search_step(tr.trial_trace(trials(spark, root)), params_table(spark, root))
 
 
 def best_trial_per_log(spark: SparkSession, root: str) -> DataFrame:
+    """The fastest trial of each log with its settings."""
     return tr.best_trial(trials(spark, root))
 
 
 def trial_running_best(spark: SparkSession, root: str) -> DataFrame:
+    """The best time so far at every trial and whether the trial improved it."""
     return tr.running_best(trials(spark, root))
 
 
 def search_gain_over_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """How much faster the best search trial ran than the baseline."""
     return tr.search_gain(trials(spark, root))
 
 

@@ -75,6 +75,7 @@ def start_word_counts(lines: DataFrame, sink: str, checkpoint: str, *, available
 
 
 def word_counts_now(spark: SparkSession, sink: str) -> DataFrame:
+    """The current word counts folded from the published batches."""
     return latest_per_key(spark, sink, ["term"], ["frequency"])
 
 
@@ -84,6 +85,7 @@ def start_letter_counts(lines: DataFrame, sink: str, checkpoint: str, *, availab
 
 
 def letter_counts_now(spark: SparkSession, sink: str) -> DataFrame:
+    """The current letter counts folded from the published batches."""
     return latest_per_key(spark, sink, ["term"], ["frequency"])
 
 
@@ -127,4 +129,5 @@ def start_run_stats(run_log: DataFrame, sink: str, checkpoint: str, *, available
 
 
 def run_stats_now(spark: SparkSession, sink: str) -> DataFrame:
+    """The current run statistics folded from the published batches."""
     return latest_per_key(spark, sink, list(ru.CELL), ["n_runs", "mean_seconds", "std_seconds"])
