@@ -86,3 +86,34 @@ def test_unpivot_undoes_the_sheet_layout(spark, small_root):
     )
     with_time = rows.where(F.coalesce("seconds_1", "seconds_2", "seconds_3").isNotNull())
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, with_time.collect()), key=repr)
+
+
+def test_band_bounds_equal_exact_decimal_rounding(spark):
+    from fractions import Fraction
+    import math
+
+    from lexiband.functions import bands as bd
+
+    n = F.col("id")
+    got = spark.range(0, 200_001).select(n.alias("n"), *bd.thresholds(n)).collect()
+    for r in got[::97] + got[-50:]:
+        k = r.n
+        assert r.popular_hi == math.ceil(Fraction(5, 100) * k)
+        assert r.common_lo == math.floor(Fraction(475, 1000) * k)
+        assert r.common_hi == math.ceil(Fraction(525, 1000) * k)
+        assert r.rare_lo == math.floor(Fraction(95, 100) * k)
+    # every n, checked inside Spark against the same rule written with decimals
+    exact = spark.range(0, 200_001).select(
+        F.col("id").alias("n"),
+        F.ceil(F.col("id").cast("decimal(20,0)") * F.lit(0.05).cast("decimal(5,3)")).alias("p"),
+        F.floor(F.col("id").cast("decimal(20,0)") * F.lit(0.475).cast("decimal(5,3)")).alias("cl"),
+        F.ceil(F.col("id").cast("decimal(20,0)") * F.lit(0.525).cast("decimal(5,3)")).alias("ch"),
+        F.floor(F.col("id").cast("decimal(20,0)") * F.lit(0.95).cast("decimal(5,3)")).alias("r"),
+    )
+    ours = spark.range(0, 200_001).select(F.col("id").alias("n"), *bd.thresholds(F.col("id")))
+    joined = ours.join(exact, "n")
+    bad = joined.where(
+        (F.col("popular_hi") != F.col("p")) | (F.col("common_lo") != F.col("cl"))
+        | (F.col("common_hi") != F.col("ch")) | (F.col("rare_lo") != F.col("r"))
+    )
+    assert bad.count() == 0
