@@ -49,3 +49,14 @@ def test_fits_are_aggregations_without_python(spark, small_root, capsys):
     plan = formatted_plan(rq.fit_amdahl_overhead(spark, small_root), capsys)
     assert "HashAggregate" in plan and "EvalPython" not in plan
     assert "Window" not in plan
+
+
+def test_words_and_letters_come_from_one_scan(spark, small_root, capsys):
+    from lexiband.operators import counts as ct
+
+    plan = formatted_plan(ct.unit_counts(tq.corpus(spark, small_root)), capsys)
+    scans = [n for n in plan_nodes(plan) if re.match(r"\(\d+\) Scan parquet", n.strip())]
+    assert len(scans) == 1
+    summary = formatted_plan(tq.corpus_summary(spark, small_root), capsys)
+    # the summary reads the text once as well
+    assert summary.count("ReadSchema: struct<line:string>") == 1
