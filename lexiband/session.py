@@ -19,8 +19,8 @@ DEFAULTS = {
 def build_session(app_name: str = "lexiband", master: str | None = None) -> SparkSession:
     """Get or create a session with the defaults above.
 
-    The web UI starts switched off (``--conf spark.ui.enabled=true`` turns it back on); the
-    SQL settings are applied only where the cluster leaves them unset.
+    The web UI is switched off; the SQL settings are applied only where the cluster leaves
+    them unset.
     """
     builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", DEFAULTS["spark.ui.enabled"])
     if master:
