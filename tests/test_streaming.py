@@ -75,3 +75,21 @@ def test_run_stats_and_ingest_count_late_copies_once(spark, small_root, tmp_path
     sj.start_run_stats(sj.read_stream(spark, source, RUN_LOG, 1), str(tmp_path / "stats"), str(tmp_path / "ck2")).awaitTermination()
     got = normalized((tuple(r) for r in sj.run_stats_now(spark, str(tmp_path / "stats")).collect()), 6)
     assert got == normalized((tuple(r) for r in ru.run_stats(runs).collect()), 6)
+
+
+def test_word_bands_are_published_after_every_batch(spark, small_root, tmp_path):
+    lines = read_table(spark, small_root, "corpus_lines")
+    slices = _slices(lines, "loaded_at", 3)
+    source, sink, ck = str(tmp_path / "src"), str(tmp_path / "bands"), str(tmp_path / "ck")
+    for part in slices:
+        part.write.mode("append").parquet(source)
+    sj.start_word_bands(sj.read_stream(spark, source, CORPUS_LINES, 1), sink, ck).awaitTermination()
+    published = spark.read.parquet(sink)
+    batches = sorted(r[0] for r in published.select("batch_id").distinct().collect())
+    assert len(batches) == 3
+    # after batch i the bands are those of the rows that had arrived by then
+    arrived = None
+    for batch_id, part in zip(batches, slices):
+        arrived = part if arrived is None else arrived.unionByName(part)
+        got = normalized(tuple(r) for r in published.where(F.col("batch_id") == batch_id).drop("batch_id").collect())
+        assert got == normalized(tuple(r) for r in bo.word_bands(arrived).collect())
