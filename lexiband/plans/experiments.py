@@ -5,6 +5,8 @@ with the corpus and no text is cut. Parallelism ``e`` stands in for the executor
 input is spread over ``e`` tasks and every shuffle of the job has ``e`` partitions, so at most
 ``e`` tasks of the job run at once. Runs go in the order repetition, size, parallelism, and
 each is recorded as one row in the run-log layout, ready for ``run_stats`` and the scaling fits.
+The runs are also written as measurement sheets (``timings``) and start-time sheets
+(``start_times``), one CSV per experiment and size, under the job's folder.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexiband.operators import runs as ru
+from lexiband.operators import sheets as sh
 from lexiband.plans.text_jobs import run_band_job
 from lexiband.session import fresh_folder
 from lexiband.sources.tables import RUN_LOG, read_table
@@ -66,4 +70,8 @@ def scaling_experiment(
                 rows.append(
                     (run_id, experiment_id, f"data-{size_mb}MB.txt", size_mb, e, rep, started, round(seconds, 2), logged)
                 )
-    return spark.createDataFrame(rows, RUN_LOG)
+    runs = spark.createDataFrame(rows, RUN_LOG)
+    timings = ru.pivot_run_times(runs).withColumnRenamed("executors", "workers")
+    sh.write_sheets(timings, f"{dest}/timings", ru.MAX_REPS, with_row=False)
+    sh.write_start_sheets(ru.pivot_start_times(runs), f"{dest}/start_times", ru.MAX_REPS)
+    return runs

@@ -19,3 +19,12 @@ def test_runs_are_recorded_in_order(spark, small_root, tmp_path):
     assert len({r.experiment_id for r in rows}) == 1
     stats = ru.run_stats(runs).collect()
     assert len(stats) == 4 and all(s.n_runs == 2 for s in stats)
+
+
+def test_runs_are_written_as_sheets(spark, small_root, tmp_path):
+    from lexiband.operators import sheets as sh
+
+    runs = ex.scaling_experiment(spark, small_root, copies=(1,), parallelism=(1, 2), reps=2, dest=str(tmp_path))
+    back = {r.workers: r for r in sh.read_sheets(spark, str(tmp_path / "timings"), 5, with_row=False).collect()}
+    for r in runs.collect():
+        assert back[r.executors][f"seconds_{r.rep}"] == r.seconds
