@@ -33,8 +33,10 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if not is_directory(spark, path):
-        # A file stream watches a folder or a glob; a glob matching just this file stands in.
-        path = path[:-1] + "[" + path[-1] + "]"
+        # A file stream watches a folder: watch the file's folder, keeping only that file.
+        folder, _, name = path.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        path = folder or "."
     return reader.parquet(path)
 
 
