@@ -6,30 +6,16 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on; anything the cluster already sets is left alone.
-DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
-}
-
-
 def build_session(app_name: str = "lexiband", master: str | None = None) -> SparkSession:
-    """Get or create a session with the defaults above.
+    """Get or create a session for the command-line jobs, with the web UI switched off.
 
-    The web UI is switched off; the SQL settings are applied only where the cluster leaves
-    them unset.
+    Everything else comes from the cluster's configuration; the jobs rely on adaptive query
+    execution, which Spark enables by default.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", DEFAULTS["spark.ui.enabled"])
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
     if master:
         builder = builder.master(master)
-    spark = builder.getOrCreate()
-    for key, value in DEFAULTS.items():
-        if key != "spark.ui.enabled" and spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    return builder.getOrCreate()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
