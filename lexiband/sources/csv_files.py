@@ -26,8 +26,8 @@ def read_by_header(
 ) -> DataFrame:
     """Read header-line CSV files under ``path``.
 
-    ``fields`` lists (header name, type, output column). Blank cells are null; a header
-    missing from a file gives null in that file. ``position_col`` is the 1-based data line
+    ``fields`` lists (header name, type, output column). Header names and cells are trimmed
+    of spaces; blank cells are null; a header missing from a file gives null in that file. ``position_col`` is the 1-based data line
     within the file. Partition folders (``key=value``) under ``path`` become columns.
     """
     raw = spark.read.text(path, wholetext=True)
@@ -36,7 +36,7 @@ def read_by_header(
     parsed = raw.select(
         *base_cols,
         F.col("_metadata.file_path").alias("file_path"),
-        F.split(F.element_at(lines, 1), ",", -1).alias("__header"),
+        F.transform(F.split(F.element_at(lines, 1), ",", -1), lambda name: F.trim(name)).alias("__header"),
         F.posexplode(F.slice(lines, 2, 1 << 30)).alias("__pos", "__line"),
     ).where(F.col("__line") != "")
     cells = F.map_from_arrays(

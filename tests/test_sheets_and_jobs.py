@@ -202,3 +202,21 @@ def test_jobs_over_files_equal_jobs_over_tables(spark, small_root, tmp_path):
     got = trq.tuning_analysis_from_files(spark, str(root), params, str(tmp_path / "tuning_files"))
     expected = trq.tuning_log_analysis_job(spark, small_root, str(tmp_path / "tuning_table"))
     assert normalized(map(tuple, got.collect())) == normalized(map(tuple, expected.collect()))
+
+
+def test_header_reader_tolerates_missing_columns_and_blank_lines(spark, tmp_path):
+    from lexiband.operators import sheets as sh
+
+    root = str(tmp_path)
+    # made-up sheets: one lacks a repetition column, one ends in blank lines, one pads cells
+    _write(f"{root}/n/experiments/1/measurements/data-50MB.csv",
+           "Workers,Execution Time 1,Execution Time 2\n2,10.5,11.0\n")
+    _write(f"{root}/n/experiments/1/measurements/data-100MB.csv",
+           "Workers,Execution Time 1,Execution Time 2,Execution Time 3\n4,20.0,,22.5\n\n\n")
+    _write(f"{root}/n/experiments/2/measurements/data-200MB.csv",
+           "Workers, Execution Time 1 ,Execution Time 2,Execution Time 3\n 6 , 30.25 ,31.0,\n")
+    got = sorted(tuple(r) for r in sh.read_measurement_files(spark, root).collect())
+    assert got[0] == ("n/experiments/1", 50, 1, 2, 10.5, 11.0, None)
+    assert got[1] == ("n/experiments/1", 100, 1, 4, 20.0, None, 22.5)
+    # padded header names and cells are trimmed before matching
+    assert got[2] == ("n/experiments/2", 200, 1, 6, 30.25, 31.0, None)
