@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiband.llm.digests import ids_crc32, ids_sha256
+from lexiband.llm.near_copies import group_near_copies
 from lexiband.llm.packing import cut_documents, place_pieces
 from lexiband.llm.merging import decode_ids, encode_texts
 from lexiband.llm.repeats import remove_repeats
@@ -50,3 +51,8 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without passages of 13 words that an earlier one holds."""
     kept = remove_repeats(read_documents(spark, root))
     return kept.select("doc_id", "kept.n_words", "kept.n_removed", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The near-copy group of every document, by pairs of words and a similarity of 0.8."""
+    return group_near_copies(read_documents(spark, root), shingle=2)
