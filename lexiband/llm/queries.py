@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from lexiband.llm.digests import ids_crc32, ids_sha256
 from lexiband.llm.near_copies import group_near_copies
 from lexiband.llm.packing import cut_documents, place_pieces
+from lexiband.llm.language_model import score_texts
 from lexiband.llm.merging import decode_ids, encode_texts
+from lexiband.llm.quality import learn_quality, score_quality
 from lexiband.llm.repeats import remove_repeats
-from lexiband.llm.storage import read_documents, stored
+from lexiband.llm.storage import read_documents, read_labels, stored, training_part
 from lexiband.llm.token_files import read_token_files, write_token_files
 from lexiband.session import fresh_folder
 
@@ -56,3 +58,17 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     """The near-copy group of every document, by pairs of words and a similarity of 0.8."""
     return group_near_copies(read_documents(spark, root), shingle=2)
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labels."""
+    docs = read_documents(spark, root)
+    part = training_part(F.col("doc_id"), 3)
+    scored = score_quality(docs, learn_quality(docs, read_labels(spark, root).filter(part != 1)))
+    score = F.col("quality_score")
+    return scored.select("doc_id", (part == 1).alias("held_out"), score.alias("score"), F.when(score >= 0.5, 1).otherwise(0).alias("predicted"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of every document by a model of nine tenths of them."""
+    return score_texts(read_documents(spark, root), training_part(F.col("doc_id"), 10) == 0)

@@ -25,6 +25,11 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, root: str) -> DataFrame:
+    """The ``labels`` table of a folder of Parquet tables."""
+    return spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
+
+
 def training_part(doc_id: Column, parts: int) -> Column:
     """A fixed part number for each document, from the checksum of its id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % parts
