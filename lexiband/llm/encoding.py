@@ -124,7 +124,10 @@ class TextEncoder:
         offsets -= offsets[0]
         words = encoded.dictionary
         odd = pc.match_substring_regex(words, "^$|^\\s|\\s$|[^\\n -~¡-ɏ]").to_numpy(zero_copy_only=False)
-        alone = np.add.reduceat(np.append(odd[codes], False), offsets[:-1]) > 0
+        spaced = np.append(odd[codes], False)
+        # An empty first word only says that the text starts with a space.
+        spaced[offsets[:-1]] &= codes[offsets[:-1]] != pc.index(words, "").as_py()
+        alone = np.add.reduceat(spaced, offsets[:-1]) > 0
         # The first word of a text has no space before it; a text with other spacing is one part.
         firsts = words.take(encoded.indices.take(offsets[:-1])).to_pylist()
         extra = [self.part(texts[i].as_py() if alone[i] else firsts[i]) for i in range(len(texts))]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lexiband.llm.digests import ids_crc32, ids_sha256
 from lexiband.llm.near_copies import group_near_copies
+from lexiband.llm.neighbours import nearest
 from lexiband.llm.packing import cut_documents, place_pieces
 from lexiband.llm.language_model import score_texts
 from lexiband.llm.merging import decode_ids, encode_texts
@@ -72,3 +73,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """The log probability of every document by a model of nine tenths of them."""
     return score_texts(read_documents(spark, root), training_part(F.col("doc_id"), 10) == 0)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest(spark.read.parquet(f"{root.rstrip('/')}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
