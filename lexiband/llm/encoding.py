@@ -11,6 +11,7 @@ as they are.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,7 +23,7 @@ from tokenizers import Tokenizer
 from lexiband.llm.words import plain, ragged, split_words
 
 #: Pieces remembered by a Python worker; the memory starts anew when it is full.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 
 # How the two layouts split a text, as their files state it.
 KEEPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -71,14 +72,29 @@ class TextEncoder:
         """Ids of a text by the library alone, as little-endian unsigned 32-bit integers."""
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def show(self, piece: str) -> str:
+        """The piece as the vocabulary writes it, with a letter for each byte."""
+        if piece.isascii() and piece[1:].isalpha():
+            return piece.replace(" ", self.letters[32])
+        return piece.encode().decode("latin-1").translate(self.letters)
+
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of pieces that the model merges by themselves."""
-        shown = [piece.encode().decode("latin-1").translate(self.letters) for piece in pieces]
-        return [np.array([token.id for token in self.tokenizer.model.tokenize(piece)], "<u4").tobytes() for piece in shown]
+        tokenize = self.tokenizer.model.tokenize
+        return [array("I", [token.id for token in tokenize(self.show(piece))]).tobytes() for piece in pieces]
+
+    def split(self, text: str) -> list[str]:
+        """Pieces of a text. Most are a word, or a word and a mark, which needs no pattern."""
+        word = text[1:] if self.layout == "spaced" and text[:1] == " " else text
+        if word.isalpha():
+            return [text]
+        if word[:-1].isalpha() and not word[-1].isalnum() and not word[-1].isspace():
+            return [text[:-1], text[-1]]
+        return self.pieces(text)
 
     def usual_parts(self, texts: list[str]) -> list[bytes]:
         """Ids of texts of usual characters without added tokens; their pieces are remembered."""
-        pieces = [self.pieces(text.lower() if self.layout == "words" else text) for text in texts]
+        pieces = [self.split(text.lower() if self.layout == "words" else text) for text in texts]
         new = list({piece for found in pieces for piece in found if piece not in self.known})
         self.known.update(zip(new, self.encode_pieces(new)))
         return [b"".join(map(self.known.__getitem__, found)) for found in pieces]
@@ -99,10 +115,10 @@ class TextEncoder:
             known.clear()
         found = list(map(known.get, texts))
         missing = [text for text, ids in zip(texts, found) if ids is None]
-        usual = [text for text in missing if self.usual(text)]
+        usual = missing if self.usual("".join(missing)) else [text for text in missing if self.usual(text)]
         new = dict(zip(usual, self.usual_parts(usual)))
-        new |= {text: self.whole(text) for text in missing if text not in new}
-        known.update(new)
+        if len(usual) < len(missing):
+            new |= {text: self.whole(text) for text in missing if text not in new}
         return [new[text] if ids is None else ids for text, ids in zip(texts, found)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -130,8 +131,7 @@ class MergingEncoder(TextEncoder):
         self.cut_added = regex.compile("(" + "|".join(map(regex.escape, self.added_ids)) + ")").split if self.added_ids else lambda text: [text]
 
     def encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        shown = [piece.encode().decode("latin-1").translate(self.letters) for piece in pieces]
-        return [np.array(ids, "<u4").tobytes() for ids in self.table.encode(shown)[0]]
+        return [array("I", ids).tobytes() for ids in self.table.encode(list(map(self.show, pieces)))[0]]
 
     def whole(self, text: str) -> bytes:
         ids = []

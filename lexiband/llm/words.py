@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Bytes of text handled at once inside a task; one longer text makes a slice of its own.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 class Words(NamedTuple):
