@@ -14,12 +14,12 @@ from lexiband.operators import bands as bo
 from lexiband.operators import counts as ct
 from lexiband.operators import ranking as rk
 from lexiband.operators import tokens as tk
-from lexiband.sources.tables import read_table, spread
+from lexiband.sources.tables import read_table
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
-    """The ``corpus_lines`` table, spread over the cluster's cores for tokenizing."""
-    return spread(read_table(spark, root, "corpus_lines"))
+    """The ``corpus_lines`` table over the cluster's cores for tokenizing."""
+    return read_table(spark, root, "corpus_lines")
 
 
 # --------------------------------------------------------------------------- line level
@@ -168,7 +168,7 @@ def format_band_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def document_word_bands(spark: SparkSession, root: str) -> DataFrame:
     """The word bands of every document's text."""
-    docs = spread(read_table(spark, root, "documents").select("text"))
+    docs = read_table(spark, root, "documents").select("text")
     return bo.word_bands(docs, column="text")
 
 

@@ -104,16 +104,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one of the known tables from ``root`` with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
-
-    Tokenizing is CPU-bound, and a small file stored as one row group scans as one task. Such
-    a scan is redistributed round-robin; a large input already has more splits than cores and
-    is left alone, so no shuffle is added where it would not pay.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
