@@ -65,48 +65,31 @@ def letter_counts(corpus: DataFrame, column: str = "line", by: Sequence[str] = (
     return letters.where(F.col("term") != "").groupBy(*by, "term").agg(F.count(F.lit(1)).alias("frequency"))
 
 
-def token_counts(
+def unit_counts(
     corpus: DataFrame,
     column: str = "line",
     profile: str | tx.Profile = "job",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Occurrences of every distinct token, words or not: (by..., token, frequency).
+    """Word and letter counts in one table: (by..., unit, term, frequency), unit 'word' or 'letter'.
 
-    Both word and letter counts can be read off this one table (see ``unit_counts``), so a
-    job that needs both scans the text once and shuffles only distinct tokens.
+    The text is tokenized once. A token that is no word is broken into its letters right away, so
+    the first aggregation shuffles words and at most 26 letters per group, never numbers, addresses
+    or other rejected tokens. The counted words then add their own letters in a second, small one.
     """
     prof = tx.profile(profile)
     lowered = corpus.where(F.col(column).isNotNull()).select(*by, F.lower(F.col(column)).alias("__value"))
     lines = lowered.select(*by, F.explode(tx.split_lines(F.col("__value"))).alias("__line"))
     pieces = lines.select(*by, F.explode(tx.raw_pieces(tx.strip(F.col("__line")), prof)).alias("token"))
-    return (
-        pieces.where(F.col("token") != "")
-        .groupBy(*by, "token")
-        .agg(F.count(F.lit(1)).alias("frequency"))
-    )
-
-
-def unit_counts(
-    corpus: DataFrame,
-    column: str = "line",
-    profile: str | tx.Profile = "job",
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Word and letter counts in one table: (by..., unit, term, frequency), unit 'word' or 'letter'.
-
-    The text is tokenized once and only distinct tokens are shuffled. Each distinct token then
-    contributes itself as a word (when it is one) and its letters, weighted by its count, to a
-    second small aggregation. Keeping both units in one table keeps the plan a single branch:
-    filtering words and letters apart earlier would let the optimizer push the filters below
-    the token aggregation and tokenize the text twice.
-    """
-    tokens = token_counts(corpus, column, profile, by)
-    items = F.concat(
-        F.array(F.when(tx.is_word(F.col("token")), F.col("token"))),
-        tx.letter_array(tx.letters_only(F.col("token"))),
+    letters = tx.letter_array(tx.letters_only(F.col("token")))
+    parts = pieces.select(
+        *by,
+        tx.is_word(F.col("token")).alias("word"),
+        F.explode(F.when(tx.is_word(F.col("token")), F.array("token")).otherwise(letters)).alias("token"),
     )
-    exploded = tokens.select(*by, "frequency", F.posexplode(items).alias("__pos", "term"))
+    counted = parts.where(F.col("token") != "").groupBy(*by, "word", "token").agg(F.count(F.lit(1)).alias("frequency"))
+    items = F.concat(F.array(F.when(F.col("word"), F.col("token"))), letters)
+    exploded = counted.select(*by, "frequency", F.posexplode(items).alias("__pos", "term"))
     tagged = exploded.where(F.col("term").isNotNull() & (F.col("term") != "")).select(
         *by,
         F.when(F.col("__pos") == 0, F.lit("word")).otherwise(F.lit("letter")).alias("unit"),
