@@ -1,21 +1,13 @@
 """Approximate vocabulary statistics with stated error bounds.
 
-* ``approx_vocabulary_size``: HyperLogLog++ (``approx_count_distinct``), a mergeable sketch;
-  each task ships a fixed-size sketch instead of its distinct words.
-* ``frequent_terms``: every term with frequency >= ``support`` * T, none below ``error`` * T,
-  counts within ``error`` * T (T = total occurrences). Each partition counts its own terms and
-  keeps only those with a local share of at least ``error``, so at most 1 / ``error`` terms per
-  partition are shuffled. A term's missed occurrences all sit in partitions where it stayed
-  below ``error`` of the partition, so together they are less than ``error`` * T: the summed
-  local counts undercount by less than ``error`` * T and never overcount.
+Both are mergeable sketches built into Spark: each task ships a sketch of fixed size instead of its
+distinct words.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,42 +17,19 @@ def approx_vocabulary_size(terms: DataFrame, column: str = "term", rsd: float =
     return terms.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("n_estimate"))
 
 
-def _local_candidates(error: float):
-    """Per partition: count its terms (Arrow ``value_counts``), keep those with a local share of
-    at least ``error``, and append the partition's total as a row with a null term."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = []
-        total = 0
-        for batch in batches:
-            total += batch.num_rows
-            counted = pc.value_counts(batch.column(0))
-            tables.append(pa.table({"term": counted.field("values"), "n": counted.field("counts")}))
-        if not tables:
-            return
-        merged = pa.concat_tables(tables).group_by("term").aggregate([("n", "sum")])
-        keep = merged.filter(pc.greater_equal(merged["n_sum"], error * total))
-        terms = pa.concat_arrays([keep["term"].combine_chunks(), pa.array([None], pa.string())])
-        counts = pa.concat_arrays(
-            [keep["n_sum"].combine_chunks().cast(pa.int64()), pa.array([total], pa.int64())]
-        )
-        yield pa.RecordBatch.from_arrays([terms, counts], names=["term", "frequency"])
-
-    return run
-
-
 def frequent_terms(terms: DataFrame, support: float = 0.001, error: float = 0.0005, column: str = "term") -> DataFrame:
-    """Approximate frequent terms: (term, est_frequency). See the module notes for the bounds."""
-    if not 0 < 2 * error <= support:
-        # Reporting at est >= error * T keeps every term of true share >= 2 * error.
-        raise ValueError("need 0 < 2 * error <= support")
-    local = terms.select(F.col(column).alias("term")).mapInArrow(
-        _local_candidates(error), "term string, frequency bigint"
+    """Approximate frequent terms: (term, est_frequency).
+
+    With T occurrences in all, every term with at least ``support`` * T is reported and none below
+    ``error`` * T, and counts are within ``error`` * T. The sketch tracks so many terms that its own
+    error is a small part of the distance between the two bounds, and terms are cut off half-way.
+    """
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    cut = (support + error) / 2
+    tracked = math.ceil(8 / min(error, (support - error) / 2))
+    top = F.call_function("approx_top_k", F.col(column), F.lit(math.ceil(1 / cut) + 1), F.lit(tracked)).alias("top")
+    found = terms.agg(top, F.count(column).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.lit(cut) * F.col("total")).select(
+        F.col("item").alias("term"), F.col("count").cast("bigint").alias("est_frequency")
     )
-    summed = local.groupBy("term").agg(F.sum("frequency").alias("est_frequency"))
-    # T, the number of occurrences, is the sum of the partition totals: one value, planned as a
-    # scalar subquery.
-    total = summed.where(F.col("term").isNull()).select(F.sum("est_frequency")).scalar()
-    return summed.where(
-        F.col("term").isNotNull() & (F.col("est_frequency") >= F.lit(error) * total)
-    ).select("term", F.col("est_frequency").cast("bigint").alias("est_frequency"))
