@@ -8,6 +8,7 @@ under ``spark.checkpoint.dir``, and returns the final result once every row has
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lexiband.plans import text_queries as tq
 from lexiband.session import fresh_folder, path_exists
@@ -62,18 +63,32 @@ def streaming_run_stats(spark: SparkSession, root: str) -> DataFrame:
     return sj.run_stats_now(spark, out)
 
 
-def run_log_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the whole run log into a clean runs table and return the table."""
+def _ingest(spark: SparkSession, root: str) -> str:
+    """Ingest the whole run log into a new table and return its folder."""
     base = fresh_folder(spark, "run_log_ingest")
     stream = sj.read_stream(spark, table_path(root, "run_log"), RUN_LOG)
     ig.start_ingest(stream, f"{base}/table", f"{base}/checkpoint").awaitTermination()
-    if not path_exists(spark, f"{base}/table/runs"):
+    return f"{base}/table"
+
+
+def run_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the whole run log into a clean runs table and return the table."""
+    table = _ingest(spark, root)
+    if not path_exists(spark, f"{table}/runs"):
         return _empty(
             spark,
             "run_id bigint, experiment_id string, size_mb int, executors int, rep int, "
             "started_at timestamp_ntz, seconds double",
         )
-    return ig.runs_table(spark, f"{base}/table")
+    return ig.runs_table(spark, table)
+
+
+def quarantined_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The runs that the run log ingest kept out of the clean runs table, each with the reason."""
+    table = _ingest(spark, root)
+    if not path_exists(spark, f"{table}/quarantine"):
+        return spark.createDataFrame([], T.StructType([*RUN_LOG.fields, T.StructField("reason", T.StringType())]))
+    return ig.quarantine_table(spark, table)
 
 
 # =========================================================================== DuckDB statements
@@ -84,6 +99,12 @@ FROM (SELECT * FROM run_log QUALIFY row_number() OVER (PARTITION BY run_id) = 1)
 WHERE seconds > 0 AND input_file = printf('data-%dMB.txt', size_mb)
 """
 
+QUARANTINED_RUNS_SQL = """
+SELECT *, CASE WHEN seconds IS NULL THEN 'failed' WHEN seconds <= 0 THEN 'non_positive_seconds' ELSE 'input_file_mismatch' END AS reason
+FROM (SELECT DISTINCT * FROM run_log)
+WHERE seconds IS NULL OR seconds <= 0 OR input_file IS DISTINCT FROM printf('data-%dMB.txt', size_mb)
+"""
+
 STREAMING_RUN_STATS_SQL = """
 WITH runs AS (SELECT * FROM run_log QUALIFY row_number() OVER (PARTITION BY run_id) = 1)
 SELECT experiment_id, size_mb, executors, count(seconds) AS n_runs,

@@ -3,13 +3,16 @@
 The stream is de-duplicated by run_id in Spark's state store (no watermark), so a run_id
 reaches the table once however late a re-delivered copy arrives, and no batch has to look
 at earlier ones. Each micro-batch of first-seen runs is split into valid runs and quarantined
-rows with a reason, and writes only its own ``batch_id=N`` folders, overwriting them if the
-batch is replayed after a stop. With the checkpointed offsets and state, a restart loses
-nothing and duplicates nothing.
+rows with a reason, and writes only its own ``ingest=.../batch_id=N`` folders, overwriting them
+if the batch is replayed after a stop. With the checkpointed offsets and state, a restart loses
+nothing and duplicates nothing. An ingest is named after its checkpoint folder, so a second one
+into the same table never touches the first one's batches, and reading returns each run once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,7 +31,7 @@ def invalid_reason(df: DataFrame) -> Column:
     )
 
 
-def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+def merge_batch(batch: DataFrame, batch_id: int, table: str, ingest: str) -> None:
     """Write one batch of first-seen run records to ``table``/runs and ``table``/quarantine."""
     # Both outputs come from the same batch; it is kept while they are written.
     tagged = batch.withColumn("reason", invalid_reason(batch)).persist()
@@ -37,7 +40,7 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
             ("runs", tagged.where(F.col("reason").isNull()).select(*RUN_COLUMNS)),
             ("quarantine", tagged.where(F.col("reason").isNotNull())),
         ):
-            rows.write.mode("overwrite").parquet(f"{table}/{name}/batch_id={batch_id}")
+            rows.write.mode("overwrite").parquet(f"{table}/{name}/ingest={ingest}/batch_id={batch_id}")
     finally:
         tagged.unpersist()
 
@@ -45,8 +48,9 @@ def merge_batch(batch: DataFrame, batch_id: int, table: str) -> None:
 def start_ingest(run_log: DataFrame, table: str, checkpoint: str, *, available_now: bool = True) -> StreamingQuery:
     """Start merging a stream of run records into ``table``."""
     first_seen = run_log.dropDuplicates(["run_id"])
+    ingest = "i" + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
     writer = (
-        first_seen.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table))
+        first_seen.writeStream.foreachBatch(lambda df, batch_id: merge_batch(df, batch_id, table, ingest))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -55,9 +59,9 @@ def start_ingest(run_log: DataFrame, table: str, checkpoint: str, *, available_n
 
 def runs_table(spark: SparkSession, table: str) -> DataFrame:
     """The clean runs table: one row per valid run_id."""
-    return spark.read.parquet(f"{table}/runs").select(*RUN_COLUMNS)
+    return spark.read.parquet(f"{table}/runs").select(*RUN_COLUMNS).distinct()
 
 
 def quarantine_table(spark: SparkSession, table: str) -> DataFrame:
-    """Quarantined run records with their reason."""
-    return spark.read.parquet(f"{table}/quarantine").drop("batch_id")
+    """Quarantined run records with their reason, one row per run_id."""
+    return spark.read.parquet(f"{table}/quarantine").drop("ingest", "batch_id").distinct()

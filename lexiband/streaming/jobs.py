@@ -22,7 +22,7 @@ from lexiband.operators import bands as bo
 from lexiband.operators import counts as ct
 from lexiband.operators import ranking as rk
 from lexiband.operators import runs as ru
-from lexiband.session import is_directory
+from lexiband.session import is_directory, path_exists
 
 BATCH = "batch_id"
 
@@ -51,6 +51,9 @@ def _publisher(sink: str, transform: Callable[[DataFrame], DataFrame] | None = N
 def _start(
     updates: DataFrame, sink: str, checkpoint: str, mode: str, transform=None, available_now: bool = True
 ) -> StreamingQuery:
+    spark = updates.sparkSession
+    if path_exists(spark, sink) and not path_exists(spark, checkpoint):
+        raise ValueError(f"{sink} holds the batches of another checkpoint; use a new sink for a new checkpoint")
     writer = (
         updates.writeStream.outputMode(mode)
         .foreachBatch(_publisher(sink, transform))
