@@ -18,8 +18,8 @@ MAX_REPS = 5
 
 
 def distinct_runs(run_log: DataFrame) -> DataFrame:
-    """One row per run_id. Repeated run_ids are exact copies, so any one of them stands for all."""
-    return run_log.dropDuplicates(["run_id"])
+    """One row per run_id. Repeated run_ids are exact copies, so comparing the used columns is enough."""
+    return run_log.select("run_id", *CELL, "rep", "started_at", "seconds").distinct()
 
 
 def run_stats(runs: DataFrame) -> DataFrame:
@@ -44,11 +44,10 @@ def pivot_start_times(runs: DataFrame, reps: int = MAX_REPS) -> DataFrame:
     values = list(range(1, reps + 1))
     wide = runs.groupBy(*CELL).pivot("rep", values).agg(F.min("started_at"))
     label = F.format_string("data-%dMB/%d", F.col("size_mb"), F.col("executors"))
-    return wide.select(
-        *CELL,
-        label.alias("label"),
-        *[F.date_format(F.col(str(r)), "dd/MM/yyyy HH:mm:ss").alias(f"started_{r}") for r in values],
-    )
+    # Taken from the timestamp's own text: formatting would go through the session's time zone.
+    text = {r: F.col(str(r)).cast("string") for r in values}
+    started = [F.concat(F.substr(t, F.lit(9), F.lit(2)), F.lit("/"), F.substr(t, F.lit(6), F.lit(2)), F.lit("/"), F.substr(t, F.lit(1), F.lit(4)), F.lit(" "), F.substr(t, F.lit(12), F.lit(8))) for t in text.values()]
+    return wide.select(*CELL, label.alias("label"), *[t.alias(f"started_{r}") for r, t in zip(values, started)])
 
 
 def cell_means(runs: DataFrame) -> DataFrame:

@@ -66,11 +66,11 @@ def read_sheets(spark: SparkSession, path: str, reps: int, *, with_row: bool) ->
 
     Without a 'Row' column, a row's number is its line position in the sheet.
     """
-    df = cf.read_by_header(spark, path, sheet_fields(reps, with_row=with_row), position_col="__line", keep_path=False)
+    df = cf.read_by_header(spark, path, sheet_fields(reps, with_row=with_row), position_col="__line", keep_path=False, keys=(("experiment_id", "string"), ("size_mb", "int")))
     row_no = F.coalesce(F.col("row_no"), F.col("__line")) if with_row else F.col("__line")
     return df.select(
-        F.col("experiment_id").cast("string").alias("experiment_id"),
-        F.col("size_mb").cast("int").alias("size_mb"),
+        "experiment_id",
+        "size_mb",
         row_no.cast("int").alias("row_no"),
         "workers",
         *[f"seconds_{r}" for r in range(1, reps + 1)],

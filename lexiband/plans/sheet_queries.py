@@ -13,7 +13,7 @@ from lexiband.operators import runs as ru
 from lexiband.operators import scaling as sc
 from lexiband.operators import sheets as sh
 from lexiband.plans import run_queries as rq
-from lexiband.session import fresh_folder
+from lexiband.session import fresh_folder, path_exists
 from lexiband.sources.tables import read_table
 
 
@@ -44,9 +44,11 @@ def measurement_sheet_export(spark: SparkSession, root: str, dest: str | None =
 
     Timing sheets go to ``<dest>/timings`` with header 'Workers,Execution Time 1,...,5';
     start-time sheets to ``<dest>/start_times`` labelled 'data-<size>MB/<workers>'. The
-    timing sheets are read back and returned.
+    timing sheets are read back and returned. An existing ``dest`` is refused.
     """
     dest = (dest or fresh_folder(spark, "sheet_export")).rstrip("/")
+    if path_exists(spark, dest):
+        raise FileExistsError(f"{dest} exists already")
     # The de-duplicated runs feed both kinds of sheet; they are kept for the job's duration.
     runs = ru.distinct_runs(read_table(spark, root, "run_log")).persist()
     try:
@@ -86,10 +88,11 @@ def fit_sheets(rows: DataFrame, dest: str) -> DataFrame:
     # The observations feed two fits and two residual passes; they are kept while fitting.
     obs = sheet_observations(rows).persist()
     try:
-        fit_report(obs).write.mode("overwrite").partitionBy("model").parquet(f"{dest}/models")
+        report = fit_report(obs)
+        report.write.mode("overwrite").partitionBy("model").parquet(f"{dest}/models")
     finally:
         obs.unpersist()
-    models = spark.read.parquet(f"{dest}/models")
+    models = spark.read.schema(report.schema).parquet(f"{dest}/models")
     grid = None
     for model in sc.MODELS:
         one = sc.predict_grid(models.where(F.col("model") == model), model)

@@ -15,9 +15,10 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexiband.functions import bands as bd
 from lexiband.operators import bands as bo
 from lexiband.plans.text_queries import PER_FILE_COUNTS
 from lexiband.session import build_session, fresh_folder
@@ -36,7 +37,7 @@ def run_band_job(corpus: DataFrame, dest: str, column: str = "line", profile: st
     """
     bands = bo.unit_bands(corpus, column, profile)
     bf.write_band_lines(bands, dest, by=("unit",))
-    back = bf.read_band_lines(corpus.sparkSession, dest)
+    back = bf.read_band_lines(corpus.sparkSession, dest, by=("unit",))
     return back.select("unit", "rank", "term", "category", "frequency")
 
 
@@ -49,14 +50,19 @@ def text_band_job(spark: SparkSession, root: str, dest: str | None = None) -> Da
 def write_bands(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write word and letter bands as the job's text outputs; return (unit, position, value).
 
-    ``position`` is each line's 1-based number in its output, recomputed from the written
-    rank and band with the same distributed numbering the job uses.
+    ``position`` is each line's 1-based number in its output.
     """
     dest = dest or fresh_folder(spark, "bands")
     bands = bo.unit_bands(corpus(spark, root))
     bf.write_band_lines(bands, dest, by=("unit",))
-    back = bf.read_band_lines(spark, dest)
-    return bo.output_order(back, by=("unit",)).select("unit", "position", "value")
+    back = bf.read_band_lines(spark, dest, by=("unit",))
+    # A band's ranks follow each other, so a line's place follows from where its band begins.
+    earlier = Window.partitionBy("unit").orderBy(bd.band_position(F.col("category"))).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = back.groupBy("unit", "category").agg(F.min("rank").alias("first"), F.count("*").alias("lines"))
+    starts = blocks.select("unit", "category", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("start"))
+    # Two units of three bands each.
+    placed = back.join(F.broadcast(starts), ["unit", "category"])
+    return placed.select("unit", (F.col("rank") + F.col("start")).alias("position"), "value")
 
 
 def text_band_job_per_file(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
@@ -65,10 +71,8 @@ def text_band_job_per_file(spark: SparkSession, root: str, dest: str | None = No
     dest = dest or fresh_folder(spark, "band_job_per_file")
     bands = bo.unit_bands(corpus(spark, root), by=("file_name",))
     bf.write_band_lines(bands, dest, by=("file_name", "unit"))
-    back = bf.read_band_lines(spark, dest)
-    return back.select(
-        F.col("file_name").cast("string").alias("file_name"), "unit", "rank", "term", "category", "frequency"
-    )
+    back = bf.read_band_lines(spark, dest, by=("file_name", "unit"))
+    return back.select("file_name", "unit", "rank", "term", "category", "frequency")
 
 
 def read_corpus(spark: SparkSession, path: str, column: str = "line") -> DataFrame:

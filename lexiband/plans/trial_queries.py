@@ -6,7 +6,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL over ``tuning_trial
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,26 +91,33 @@ def tuning_summary(all_trials: DataFrame, params: DataFrame, names=PARAM_NAMES)
 
 
 def write_trial_logs(all_trials: DataFrame, param_order: list[str], dest: str) -> None:
-    """Write each search as one CSV: 'Trial', the parameters in declaration order, then
-    'Execution Time'; unset parameters are blank. Refuses an existing destination."""
+    """Write each search as one CSV under ``dest``/logs: the parameters in declaration order, then
+    'Execution Time'; unset parameters are blank. Refuses an existing destination.
+
+    A log can lack a trial, so ``dest``/trials says which trial each line is.
+    """
+    lines = Window.partitionBy("experiment_id").orderBy("trial")
+    numbers = all_trials.select("experiment_id", F.row_number().over(lines).alias("line"), "trial")
+    numbers.write.parquet(f"{dest.rstrip('/')}/trials")
     cols = [
         F.col("experiment_id"),
-        F.col("trial").alias("Trial"),
+        F.col("trial").alias("__trial"),
         *[F.col(p) for p in param_order],
         F.col("seconds").alias("Execution Time"),
     ]
-    cf.write_partitioned_csv(all_trials.select(*cols), dest, ["experiment_id"], ["Trial"])
+    cf.write_partitioned_csv(all_trials.select(*cols), f"{dest.rstrip('/')}/logs", ["experiment_id"], ["__trial"], drop=["__trial"])
 
 
 def read_trial_logs(spark: SparkSession, dest: str, params=PARAM_NAMES) -> DataFrame:
-    """Read search logs by header name; without a 'Trial' column, a row's trial is its line."""
-    fields = [("Trial", T.IntegerType(), "trial")]
-    fields += [(p, T.DoubleType(), p) for p in params]
+    """Read written search logs by header name, each line with its trial number."""
+    fields = [(p, T.DoubleType(), p) for p in params]
     fields.append(("Execution Time", T.DoubleType(), "execution_time"))
-    back = cf.read_by_header(spark, dest, fields, position_col="__line", keep_path=False)
-    return back.select(
-        F.col("experiment_id").cast("string").alias("experiment_id"),
-        F.coalesce(F.col("trial"), F.col("__line")).cast("int").alias("trial"),
+    dest = dest.rstrip("/")
+    back = cf.read_by_header(spark, f"{dest}/logs", fields, position_col="line", keep_path=False, keys=(("experiment_id", "string"),))
+    numbers = spark.read.schema("experiment_id string, line int, trial int").parquet(f"{dest}/trials")
+    return back.join(numbers, ["experiment_id", "line"]).select(
+        "experiment_id",
+        "trial",
         *params,
         "execution_time",
     )

@@ -51,6 +51,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def has_partitions(spark: SparkSession, path: str, column: str) -> bool:
+    """Whether an output partitioned by ``column`` has any partition; one without rows has none."""
+    hadoop_path, fs = _path(spark, f"{path.rstrip('/')}/{column}=*")
+    return bool(fs.globStatus(hadoop_path))
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on the cluster's file system."""
     hadoop_path, fs = _path(spark, path)

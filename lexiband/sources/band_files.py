@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiband.functions import bands as bd
+from lexiband.session import has_partitions
 
 
 def write_band_lines(bands: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -30,9 +31,14 @@ def write_band_lines(bands: DataFrame, path: str, by: Sequence[str] = (), mode:
     writer.text(path)
 
 
-def read_band_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_band_lines(spark: SparkSession, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Read band lines back: partition columns, value, and its parsed rank, term, category, frequency."""
-    raw = spark.read.text(path)
+    # Declared, so that a file named 001 keeps its name. Without rows there is no folder to read.
+    schema = ", ".join(["value string", *(f"`{name}` string" for name in by)])
+    if by and not has_partitions(spark, path, by[0]):
+        raw = spark.createDataFrame([], schema)
+    else:
+        raw = spark.read.schema(schema).text(path)
     parts = F.split(F.col("value"), ", ", -1)
     extra = [c for c in raw.columns if c != "value"]
     return raw.select(

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lexiband.session import has_partitions
+
 
 def read_by_header(
     spark: SparkSession,
@@ -23,21 +25,27 @@ def read_by_header(
     *,
     position_col: str = "line_no",
     keep_path: bool = True,
+    keys: Sequence[tuple[str, str]] = (),
 ) -> DataFrame:
     """Read header-line CSV files under ``path``.
 
     ``fields`` lists (header name, type, output column). Header names and cells are trimmed
     of spaces; blank cells are null; a header missing from a file gives null in that file. ``position_col`` is the 1-based data line
-    within the file. Partition folders (``key=value``) under ``path`` become columns.
+    within the file. ``keys`` lists the (name, type) of partition folders (``key=value``) under
+    ``path``, which become columns; an output without any such folder has no rows.
     """
-    raw = spark.read.text(path, wholetext=True)
+    schema = ", ".join(["value string", *(f"`{name}` {kind}" for name, kind in keys)])
+    if keys and not has_partitions(spark, path, keys[0][0]):
+        columns = [*keys, *([("file_path", "string")] if keep_path else []), (position_col, "int"), *((name, dtype.simpleString()) for _, dtype, name in fields)]
+        return spark.createDataFrame([], ", ".join(f"`{name}` {kind}" for name, kind in columns))
+    raw = spark.read.schema(schema).text(path, wholetext=True)
     base_cols = [c for c in raw.columns if c != "value"]
     lines = F.split(F.col("value"), r"\r\n|\r|\n", -1)
     parsed = raw.select(
         *base_cols,
         F.col("_metadata.file_path").alias("file_path"),
         F.transform(F.split(F.element_at(lines, 1), ",", -1), lambda name: F.trim(name)).alias("__header"),
-        F.posexplode(F.slice(lines, 2, 1 << 30)).alias("__pos", "__line"),
+        F.posexplode(F.slice(lines, F.lit(2), F.size(lines))).alias("__pos", "__line"),
     ).where(F.col("__line") != "")
     cells = F.map_from_arrays(
         F.col("__header"),
