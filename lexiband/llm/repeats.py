@@ -6,8 +6,8 @@ string to the bucket of that minimiser, so every window with the same words come
 bucket, at about three words a window instead of thirteen. There, sorting brings equal windows
 together exactly.
 
-Three things keep buckets even. Their number follows the number of words. Word groups with rare
-words are preferred as minimisers, which needs a list of the frequent words; its size is bounded
+Three things keep buckets even. Their number follows the number of words. Word groups with a rare
+word are preferred as minimisers, which needs a list of the frequent words; its size is bounded
 because only words above a fixed share of all words are in it. And a task sends a window only for
 the smallest document it has seen it in; copies in its other documents are marked at once.
 """
@@ -27,11 +27,11 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from lexiband.llm.words import by_slice, hash_words, mix, ragged, split_words
 
 #: Words in a minimiser.
-GROUP = 4
+GROUP = 3
 #: Words above this share of all words are frequent; at most 2 / FREQUENT of them are listed.
 FREQUENT = 2e-5
 #: Windows that a bucket holds on average.
-BUCKET_WINDOWS = 1_000_000
+BUCKET_WINDOWS = 700_000
 SLICE = 6 << 20
 NO_ID = -(1 << 63)
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
@@ -122,11 +122,11 @@ def send_windows(part: pa.RecordBatch, window: int, buckets: int, frequent: np.n
         hashes = hash_words(words)
         rare = np.isin(hashes, frequent, invert=True)
         codes, count = words.codes, len(words.codes) - GROUP + 1
-        value, common = np.zeros(count, np.uint64), np.full(count, GROUP, np.uint64)
+        value, common = np.zeros(count, np.uint64), np.ones(count, bool)
         for i in range(GROUP):
             value = mix(value + hashes[codes[i : i + count]])
-            common -= rare[codes[i : i + count]].astype(np.uint64)
-        minimiser = least(common << np.uint64(60) | value >> np.uint64(4), window - GROUP + 1)
+            common &= ~rare[codes[i : i + count]]
+        minimiser = least(common.astype(np.uint64) << np.uint64(63) | value >> np.uint64(1), window - GROUP + 1)
         sent = position[~repeated]
         of, minimiser = row[~repeated], minimiser[sent]
         begins, counts = runs(sent, minimiser, of)
