@@ -110,11 +110,11 @@ def signatures(texts: DataFrame, shingle: int) -> DataFrame:
 def candidate_links(signed: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) of documents that share a band and whose odd sketches are alike.
 
-    In each band, all documents are compared with one that differs from band to band. That is one
-    pair a document and band, however many documents share it.
+    The documents of a band are compared with one of them, the first by a hash of the ids. Bands of
+    like documents mostly have the same first one, so the pairs stay far fewer than the bands.
     """
     banded = signed.select("doc_id", F.explode("bands").alias("band"))
-    drawn = F.min(F.struct(F.xxhash64("doc_id", "band").alias("draw"), "doc_id"))
+    drawn = F.min(F.struct(F.xxhash64("doc_id").alias("draw"), "doc_id"))
     centres = banded.groupBy("band").agg(drawn.alias("drawn"), F.count("*").alias("n")).filter("n > 1").select("band", F.col("drawn.doc_id").alias("b"))
     pairs = banded.join(centres, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     sketches = signed.select("doc_id", "sketch")
