@@ -19,11 +19,13 @@ def connected(links: DataFrame) -> DataFrame:
     ways = F.explode(F.array(F.struct(F.col(a).alias("doc_id"), F.col(b).alias("other")), F.struct(F.col(b).alias("doc_id"), F.col(a).alias("other"))))
     edges = stored(links.select(ways.alias("way")).select("way.*").distinct(), "links")
     labels = stored(edges.groupBy("doc_id").agg(F.least("doc_id", F.min("other")).alias("component")), "labels")
+    changed = labels
     while True:
-        seen = edges.join(labels.toDF("other", "near"), "other").groupBy("doc_id").agg(F.min("near").alias("near"))
-        nearer = labels.join(seen, "doc_id").select("doc_id", F.col("component").alias("before"), F.least("component", "near").alias("label"))
+        # Only a label that has changed can be news to the neighbours.
+        seen = edges.join(changed.toDF("other", "near"), "other").groupBy("doc_id").agg(F.min("near").alias("near"))
+        nearer = labels.join(seen, "doc_id", "left").select("doc_id", F.col("component").alias("before"), F.least("component", "near").alias("label"))
         jumped = nearer.join(labels.toDF("label", "further"), "label").select("doc_id", "before", F.least("label", "further").alias("component"))
         step = stored(jumped, "labels")
-        labels = step.select("doc_id", "component")
-        if step.filter("component <> before").isEmpty():
+        labels, changed = step.select("doc_id", "component"), step.filter("component <> before").select("doc_id", "component")
+        if changed.isEmpty():
             return labels

@@ -33,7 +33,7 @@ SKETCH_BITS = 1024
 MARGIN = 0.15
 #: Documents of a cluster that one task compares with each other.
 BLOCK = 5_000
-SLICE = 8 << 20
+SLICE = 3 << 20
 
 
 def shingle_sets(texts: pa.Array, shingle: int, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
