@@ -25,6 +25,7 @@ SHAPES = 48
 #: Labelled documents that the model is fitted on, at most.
 FITTED_ON = 4_000
 HIDDEN, GATES = 16, 8
+SLICE = 3 << 20
 #: The column of a passage's length; word shapes follow it.
 LENGTH = 6
 
@@ -168,4 +169,4 @@ def score_quality(docs: DataFrame, model: Model | None) -> DataFrame:
         scores = np.ones(part.num_rows) if model is None else model.forward(*passage_features(part.column(place)))["score"]
         return pa.RecordBatch.from_arrays([*part.columns, pa.array(scores, pa.float64())], [*names, "quality_score"])
 
-    return kept.mapInArrow(by_slice(work), kept.withColumn("quality_score", F.lit(0.0)).schema)
+    return kept.mapInArrow(by_slice(work, limit=SLICE), kept.withColumn("quality_score", F.lit(0.0)).schema)

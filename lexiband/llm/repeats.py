@@ -32,7 +32,7 @@ GROUP = 3
 FREQUENT = 2e-5
 #: Windows that a bucket holds on average.
 BUCKET_WINDOWS = 700_000
-SLICE = 6 << 20
+SLICE = 4 << 20
 NO_ID = -(1 << 63)
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
@@ -52,7 +52,7 @@ def frequent_words(texts: DataFrame, share: float = FREQUENT) -> tuple[int, np.n
         columns = [pa.array([None, *hashes], pa.int64()), pa.array([len(words.codes), *counts[often]], pa.int64())]
         return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
-    sums = texts.select("text").mapInArrow(by_slice(count), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    sums = texts.select("text").mapInArrow(by_slice(count, limit=SLICE), "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     total = sums.filter("word is null").agg(F.sum("n").alias("total"))
     found = sums.join(F.broadcast(total), F.col("word").isNull() | (F.col("n") >= F.col("total") * (share / 2))).select("word", "n").collect()
     return sum(row.n for row in found if row.word is None), np.array([row.word for row in found if row.word is not None], np.int64).astype(np.uint64)

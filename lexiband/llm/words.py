@@ -85,17 +85,23 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
         first, done = 0, 0
         while first < batch.num_rows:
             last = max(first + 1, int(np.searchsorted(ends, done + limit, "right")))
-            yield batch.slice(first, last - first)
+            # Copied: in slices that start after a batch's first row, words came out wrong.
+            yield batch.take(pa.array(np.arange(first, last)))
             first, done = last, int(ends[last - 1])
 
 
 def by_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: str = "text", limit: int = SLICE_BYTES) -> Callable:
-    """The function for ``mapInArrow`` that applies ``work`` to each slice of texts."""
+    """The function for ``mapInArrow`` that applies ``work`` to each slice of texts.
+
+    Memory that a slice leaves free goes back to the system, as other tasks of the machine need it.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, limit):
             made = work(part)
             if made is not None:
                 yield made
+            del made
+            pa.default_memory_pool().release_unused()
 
     return run
