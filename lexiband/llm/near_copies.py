@@ -5,11 +5,12 @@ linked documents form a group. The steps:
 
 1. Each document gets MinHash samples of its set. They are cut into bands, and folded into an odd
    sketch, a bitmap in which each sample flips one bit. Equal sets are one document from here on.
-2. Documents that share a band are compared with one document of that band. The bits in which two
-   odd sketches differ tell a high similarity precisely, so few unlike documents pass.
-3. What passes falls into loose clusters. Inside each, links are confirmed on the full sets: the
-   search goes from document to document and never looks again at those it has reached. A cluster
-   too large for one task is cut into blocks, and every pair of blocks is searched.
+2. Documents that share a band are compared with each other. The bits in which two odd sketches
+   differ tell a high similarity precisely, so few unlike documents pass.
+3. What passes falls into loose clusters. Inside each, links are confirmed on the full sets.
+
+Both searches go from document to document and never look again at those they have reached. A band
+or cluster too large for one task is cut into blocks, and every pair of blocks is searched.
 
 Two documents right at the similarity of 0.8 miss each other in all 40 bands of five samples once in
 eight million cases, and more similar ones far more rarely. No number of partners is capped.
@@ -17,11 +18,12 @@ eight million cases, and more similar ones far more rarely. No number of partner
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from lexiband.llm.components import connected
 from lexiband.llm.storage import stored, texts_of
@@ -31,7 +33,7 @@ BANDS, BAND_SAMPLES = 40, 5
 SKETCH_BITS = 1024
 #: How far an estimate may lie below the threshold: more than five standard deviations.
 MARGIN = 0.15
-#: Documents of a cluster that one task compares with each other.
+#: Documents in a block of a band or cluster.
 BLOCK = 5_000
 SLICE = 3 << 20
 
@@ -74,13 +76,10 @@ def odd_sketches(found: np.ndarray) -> np.ndarray:
     return np.packbits(flips.astype(np.uint8).reshape(len(found), SKETCH_BITS), axis=1)
 
 
-@F.arrow_udf(DoubleType())
-def sketch_similarity(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Jaccard similarity that the differing bits of two odd sketches suggest."""
-    bits = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (one, other)]
-    differing = np.bitwise_count(bits[0] ^ bits[1]).sum(axis=1) / SKETCH_BITS
-    unlike = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differing, 1e-9))
-    return pa.array(np.maximum(0.0, 1 - unlike / (2 * BANDS * BAND_SAMPLES)))
+def most_differing(similarity: float) -> int:
+    """Bits in which two odd sketches differ at most if they suggest at least this Jaccard similarity."""
+    unlike = (1 - similarity) * 2 * BANDS * BAND_SAMPLES
+    return int(SKETCH_BITS * (1 - np.exp(-2 * unlike / SKETCH_BITS)) / 2)
 
 
 def signatures(texts: DataFrame, shingle: int) -> DataFrame:
@@ -107,19 +106,70 @@ def signatures(texts: DataFrame, shingle: int) -> DataFrame:
     return texts.mapInArrow(by_slice(work, limit=SLICE), kinds)
 
 
+def block_pairs(blocks: Column) -> Column:
+    """The pairs of blocks (i, j) that a document takes part in, if its group is cut into ``blocks``."""
+    block = F.pmod(F.xxhash64("doc_id"), blocks)
+    others = F.sequence(F.lit(0).cast("long"), blocks - 1)
+    return F.transform(others, lambda other: F.struct(F.least(other, block).alias("i"), F.greatest(other, block).alias("j")))
+
+
+def walk(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
+    """Links that join all of ``count`` items that near ones join, as few as possible.
+
+    ``near(own, left)`` tells which of the items ``left`` are near the item ``own``.
+    """
+    left, links = np.arange(count), []
+    while len(left):
+        queue, left = [left[0]], left[1:]
+        while queue and len(left):
+            own = queue.pop()
+            found = near(own, left)
+            links += [(int(own), int(x)) for x in left[found]]
+            queue += list(left[found])
+            left = left[~found]
+    return links
+
+
 def candidate_links(signed: DataFrame, threshold: float) -> DataFrame:
-    """Pairs (a, b) of documents that share a band and whose odd sketches are alike.
+    """Links (a, b) that join all documents that share a band and whose odd sketches are alike.
 
-    The documents of a band are compared with one of them, the first by a hash of the ids. Bands of
-    like documents mostly have the same first one, so the pairs stay far fewer than the bands.
+    Like documents share many bands, so bands that have the same documents are searched once.
     """
     banded = signed.select("doc_id", F.explode("bands").alias("band"))
-    drawn = F.min(F.struct(F.xxhash64("doc_id").alias("draw"), "doc_id"))
-    centres = banded.groupBy("band").agg(drawn.alias("drawn"), F.count("*").alias("n")).filter("n > 1").select("band", F.col("drawn.doc_id").alias("b"))
-    pairs = banded.join(centres, "band").filter("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
-    sketches = signed.select("doc_id", "sketch")
-    both = pairs.join(sketches.toDF("a", "one"), "a").join(sketches.toDF("b", "other"), "b")
-    return both.filter(sketch_similarity("one", "other") >= threshold - MARGIN).select("a", "b")
+    members = [F.bit_xor(F.xxhash64("doc_id", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), *members).filter("n > 1")
+    searched = shared.groupBy("n", "members_0", "members_1").agg(F.min("band").alias("band")).select("band", F.ceil(F.col("n") / BLOCK).alias("blocks"))
+    placed = banded.join(searched, "band").select("doc_id", "band", F.explode(block_pairs(F.col("blocks"))).alias("pair"))
+    group = ["band", "i", "j"]
+    rows = placed.join(signed.select("doc_id", "sketch"), "doc_id").select("band", "pair.i", "pair.j", "doc_id", "sketch")
+    most = most_differing(threshold - MARGIN)
+
+    def search(rows: pa.Table, starts: np.ndarray) -> pa.RecordBatch:
+        ids, ends = rows.column("doc_id").to_numpy(), [*starts[1:], rows.num_rows]
+        sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(rows.num_rows, -1)
+        links = []
+        for start, end in zip(starts, ends):
+            own = sketches[start:end]
+            links += [(start + a, start + b) for a, b in walk(len(own), lambda a, left: np.bitwise_count(own[left] ^ own[a]).sum(axis=1) <= most)]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Rows come group by group; the last group of a batch may go on in the next one.
+        held = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+            keys = np.column_stack([rows.column(name).to_numpy() for name in group])
+            starts = np.concatenate([[0], np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1])
+            if len(starts) > 1:
+                yield search(rows.slice(0, starts[-1]), starts[:-1])
+            held = rows.slice(starts[-1])
+        if held is not None:
+            yield search(held, np.array([0]))
+
+    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(work, "a long, b long")
 
 
 def search_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
@@ -127,23 +177,15 @@ def search_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, in
     sizes = np.array([len(x) for x in sets])
     values, codes = np.unique(np.concatenate(sets), return_inverse=True)
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    left, links = np.arange(len(sets)), []
-    while len(left):
-        queue, left = [left[0]], left[1:]
-        while queue and len(left):
-            own = queue.pop()
-            if len(codes) != sizes[left].sum():
-                held, bounds = codes[ragged(ends[left], sizes[left])], np.cumsum(sizes[left]) - sizes[left]
-            else:
-                held, bounds = codes, ends[left]
-            has = np.zeros(len(values), np.int32)
-            has[codes[ends[own] : ends[own + 1]]] = 1
-            shared = np.add.reduceat(has[held], bounds)
-            near = 100 * shared >= round(100 * threshold) * (sizes[own] + sizes[left] - shared)
-            links += [(int(own), int(x)) for x in left[near]]
-            queue += list(left[near])
-            left = left[~near]
-    return links
+
+    def near(own: int, left: np.ndarray) -> np.ndarray:
+        held, bounds = codes[ragged(ends[left], sizes[left])], np.cumsum(sizes[left]) - sizes[left]
+        has = np.zeros(len(values), np.int32)
+        has[codes[ends[own] : ends[own + 1]]] = 1
+        shared = np.add.reduceat(has[held], bounds)
+        return 100 * shared >= round(100 * threshold) * (sizes[own] + sizes[left] - shared)
+
+    return walk(len(sets), near)
 
 
 def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, threshold: float) -> DataFrame:
@@ -153,10 +195,7 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, thresho
     task, a larger one by pairs of blocks.
     """
     sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    others = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    pairs = F.transform(others, lambda other: F.struct(F.least(other, F.col("block")).alias("i"), F.greatest(other, F.col("block")).alias("j")))
-    placed = clusters.join(sizes, "component").withColumn("block", block).select("doc_id", "component", pairs.alias("pairs"))
+    placed = clusters.join(sizes, "component").select("doc_id", "component", block_pairs(F.col("blocks")).alias("pairs"))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         sets, ends = shingle_sets(part.column(1), shingle)

@@ -58,6 +58,16 @@ def test_near_copies_equal_comparing_all_pairs(spark, texts):
     assert all(found[i].kept == (group[i] == i) and found[i].n_shingles == len(sets[i]) for i in found)
 
 
+def test_near_copies_are_found_among_many_pages_with_their_template(spark):
+    def page(template, name, own):
+        return " ".join([f"template{template}x{i}" for i in range(164)] + [f"{name}x{template}x{i}" for i in range(own)])
+
+    pages = [page(template, f"long{i}", 120) for template in range(4) for i in range(1_000)]
+    pairs = [page(template, name, 18) for template in range(4) for name in ("one", "other")]
+    found = {r.doc_id: r.component_id for r in group_near_copies(frame(spark, pages + pairs)).collect()}
+    assert found == {i: i - i % 2 if i >= 4_000 else i for i in range(4_008)}
+
+
 def test_links_join_a_chain_whose_ends_are_unlike():
     chain = [np.arange(i * 5, i * 5 + 100, dtype=np.uint64) for i in range(8)]
     linked = {0}
