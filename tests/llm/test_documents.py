@@ -123,6 +123,19 @@ def test_fingerprints_match_by_shared_passages(spark, texts):
     assert near[0] == 1 and near[1] > 0.6 and near[2] < 0.1 and near[3:] == [1, 0]
 
 
+def test_fingerprints_keep_short_passages_of_long_texts(spark):
+    text = lambda name, count: [f"{name}{i}" for i in range(count)]
+    passage, twice = text("shared", 60), text("twice", 300)
+    one, other = text("one", 9_000) + passage + text("end", 9_000), text("other", 5_000) + passage + text("close", 5_000)
+    rows = [(" ".join(a), " ".join(b)) for a, b in ((passage, one), (one, other), (twice * 2, ["new"] + twice * 2), (["same"] * 3_000, ["same"] * 3_000))]
+    pairs = with_anchors(with_anchors(spark.createDataFrame(rows, "a string, b string"), "a", "one"), "b", "other")
+    found = pairs.select("one", "other", likeness("one", "other").alias("near")).collect()
+    own = {anchor for anchor, _ in found[0].one}
+    assert len(own) > 10 and all(own <= {anchor for anchor, _ in anchors} for anchors in (found[0].other, found[1].other))
+    assert found[1].near == pytest.approx(len(own) / (len(found[1].one) + len(found[1].other) - len(own)))
+    assert found[2].near > 0.98 and found[3].near == 1
+
+
 def test_nearest_vectors_are_exact_when_all_are_visited(spark):
     vectors = RANDOM.normal(size=(300, 8)).round(1)
     vectors[50:60] = vectors[0]
