@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from lexiband.llm.storage import texts_of
 from lexiband.llm.words import by_slice, mix, ragged, split_words
 
-#: Words in a passage, and passages of a document; a longer document has longer passages.
-PASSAGE_WORDS, PASSAGES = 64, 64
+#: Words in a passage.
+PASSAGE_WORDS = 64
 SHAPES = 48
-#: Labelled documents that the model is fitted on, at most.
-FITTED_ON = 4_000
+#: Labelled documents that the model is fitted on, and passages of each, at most.
+FITTED_ON, FITTED_PASSAGES = 4_000, 64
 HIDDEN, GATES = 16, 8
 SLICE = 3 << 20
 #: The column of a passage's length; word shapes follow it.
@@ -37,13 +37,12 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = split_words(texts)
     sizes = np.diff(words.offsets)
-    length = np.maximum(PASSAGE_WORDS, -(-sizes // PASSAGES))
-    counts = np.maximum(1, -(-sizes // length))
+    counts = np.maximum(1, -(-sizes // PASSAGE_WORDS))
     ends = np.concatenate([[0], np.cumsum(counts)])
     if not len(words.codes):
         return np.zeros((ends[-1], LENGTH + 1 + SHAPES), np.float32), ends
     place = ragged(np.zeros(len(sizes), np.int64), sizes)
-    passage = np.repeat(ends[:-1], sizes) + place // np.repeat(length, sizes)
+    passage = np.repeat(ends[:-1], sizes) + place // PASSAGE_WORDS
     total = np.bincount(passage, minlength=ends[-1])
 
     held = words.dictionary.cast(pa.large_binary())
@@ -135,14 +134,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, most: int = FITTED_ON) ->
     """Fit the model on at most ``most`` labelled documents, drawn by a hash of their ids.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); other values and rows without an id are left
-    out. Returns None if no labelled document is found.
+    out. Of a long document, passages at even distances are used. Returns None if no labelled document
+    is found.
     """
     usable = labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
         rows, ends = passage_features(part.column(1))
-        return pa.RecordBatch.from_arrays([part.column(2), pa.array([rows[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())], ["label", "passages"])
+        used = [np.linspace(a, b - 1, min(b - a, FITTED_PASSAGES)).astype(np.int64) for a, b in zip(ends[:-1], ends[1:])]
+        return pa.RecordBatch.from_arrays([part.column(2), pa.array([rows[at].tobytes() for at in used], pa.binary())], ["label", "passages"])
 
     # At most ``most`` small rows: this table may be sent to every task.
     chosen = texts_of(docs).join(F.broadcast(drawn), "doc_id").select("doc_id", "text", "label")

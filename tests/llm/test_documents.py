@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from lexiband.llm.fingerprints import fingerprint_documents, likeness, with_anch
 from lexiband.llm.language_model import score_texts
 from lexiband.llm.near_copies import group_near_copies, search_links
 from lexiband.llm.neighbours import nearest
-from lexiband.llm.quality import learn_quality, score_quality
+from lexiband.llm.quality import learn_quality, passage_features, score_quality
 from lexiband.llm.repeats import remove_repeats
 
 RANDOM = np.random.default_rng(5)
@@ -99,6 +100,14 @@ def test_quality_tells_shouted_noise_from_prose(spark):
     assert learn_quality(docs, labels.limit(0)) is None
 
 
+def test_a_short_bad_passage_stands_alone_in_a_long_text():
+    # Made-up noise.
+    noise, text = [word.upper() + "!!" for word in words(64)], words(20_000)
+    rows, ends = passage_features(pa.array([" ".join(noise), " ".join(text[:6_400] + noise + text[6_400:])]))
+    assert list(ends) == [0, 1, 1 + 314]
+    assert np.allclose(rows[0], rows[1 + 100]) and not np.allclose(rows[0], rows[1 + 99])
+
+
 def test_pairs_of_words_improve_held_out_scores(spark):
     ring = {word: VOCABULARY[(i * 7 + 1) % 400] for i, word in enumerate(VOCABULARY)}
     texts = []
