@@ -18,6 +18,7 @@ from lexiband.llm.language_model import score_texts
 from lexiband.llm.merging import decode_ids, encode_texts
 from lexiband.llm.quality import learn_quality, score_quality
 from lexiband.llm.repeats import remove_repeats
+from lexiband.llm.simhash import group_by_fingerprint
 from lexiband.llm.storage import read_documents, read_labels, stored, training_part
 from lexiband.llm.token_files import read_token_files, write_token_files
 from lexiband.session import fresh_folder
@@ -61,6 +62,11 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     return group_near_copies(read_documents(spark, root), shingle=2)
 
 
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The SimHash fingerprint of every document, and its group by at most 3 differing bits."""
+    return group_by_fingerprint(read_documents(spark, root))
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality score of every document, learned from two thirds of the labels."""
     docs = read_documents(spark, root)
