@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from lexiband.llm.components import connected
 from lexiband.llm.storage import stored, texts_of
@@ -33,8 +34,10 @@ BANDS, BAND_SAMPLES = 40, 5
 SKETCH_BITS = 1024
 #: How far an estimate may lie below the threshold: more than five standard deviations.
 MARGIN = 0.15
-#: Documents in a block of a band or cluster.
-BLOCK = 5_000
+#: Documents in a block of a band or cluster, and shingles in a block of a cluster.
+BLOCK, BLOCK_SHINGLES = 5_000, 8_000_000
+#: Bits of the filter that picks the documents in clusters, in pieces of so many.
+FILTER_BITS, PIECE = 1 << 26, 1 << 15
 SLICE = 3 << 20
 
 
@@ -188,13 +191,36 @@ def search_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, in
     return walk(len(sets), near)
 
 
+def among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test for ids that holds for all in the column ``doc_id`` of ``ids`` and for few others.
+
+    Each id sets one bit of a filter of fixed size, so the test is cheap however many ids there are. With
+    very many, it holds for more others.
+    """
+    place = lambda doc_id: F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+    pieces = ids.select(place("doc_id").alias("place")).groupBy(F.expr(f"place div {PIECE}").alias("piece")).agg(F.bitmap_construct_agg(F.col("place") % PIECE).alias("bits"))
+    held = np.zeros((FILTER_BITS // PIECE, PIECE // 8), np.uint8)
+    for row in pieces.collect():  # at most FILTER_BITS bits in all
+        held[row.piece] = np.frombuffer(row.bits, np.uint8)
+    held = held.ravel()
+
+    @F.arrow_udf(BooleanType())
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array(held[at >> 3] >> (at & 7).astype(np.uint8) & 1 > 0)
+
+    return lambda doc_id: test(place(doc_id))
+
+
 def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """Links (a, b) confirmed on full sets, enough to join every group inside the clusters.
 
-    ``clusters`` has doc_id and component. A cluster of up to BLOCK documents is searched in one
-    task, a larger one by pairs of blocks.
+    ``clusters`` has doc_id, component and n_shingles. A cluster of up to BLOCK documents and
+    BLOCK_SHINGLES shingles is searched in one task, a larger one by pairs of blocks. Texts of other
+    documents are left out where they are read, before anything is shuffled.
     """
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    blocks = F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)
+    sizes = clusters.groupBy("component").agg(F.ceil(blocks).alias("blocks"))
     placed = clusters.join(sizes, "component").select("doc_id", "component", block_pairs(F.col("blocks")).alias("pairs"))
 
     def work(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -209,7 +235,7 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, thresho
         return pa.table({"a": ids[a], "b": ids[b]})
 
     kinds = "doc_id long, component long, pairs array<struct<i: long, j: long>>, shingles binary"
-    sets = texts.join(placed, "doc_id").select("doc_id", "text", "component", "pairs").mapInArrow(by_slice(work, limit=SLICE), kinds)
+    sets = texts.filter(among(clusters)(F.col("doc_id"))).join(placed, "doc_id").select("doc_id", "text", "component", "pairs").mapInArrow(by_slice(work, limit=SLICE), kinds)
     spread = sets.select("doc_id", "component", "shingles", F.explode("pairs").alias("pair"))
     return spread.groupBy("component", "pair").applyInArrow(search, "a long, b long")
 
@@ -229,7 +255,7 @@ def group_near_copies(docs: DataFrame, shingle: int = 5, threshold: float = 0.8)
     classes = full.groupBy("n_shingles", "sum_a", "sum_b").agg(F.min("doc_id").alias("first"))
     firsts = classes.filter("first is not null").select(F.col("first").alias("doc_id"))
     distinct = full.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    clusters = connected(candidate_links(distinct, threshold))
+    clusters = stored(connected(candidate_links(distinct, threshold)).join(distinct.select("doc_id", "n_shingles"), "doc_id"), "clusters")
     links = confirmed_links(texts, clusters, shingle, threshold)
     groups = connected(links).select(F.col("doc_id").alias("first"), "component")
     found = signed.select("doc_id", "n_shingles", "sum_a", "sum_b").join(classes, ["n_shingles", "sum_a", "sum_b"], "left").join(groups, "first", "left")
