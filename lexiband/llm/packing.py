@@ -23,6 +23,7 @@ from lexiband.llm.words import by_slice, ragged
 
 #: About so many pieces of one length are numbered in one task.
 NUMBERED_TOGETHER = 20_000
+SLICE = 4 << 20
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -50,7 +51,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         columns = [part.column(0).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), lists]
         return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
 
-    return texts_of(docs).mapInArrow(by_slice(cut), "doc_id long, piece int, start long, length long, ids array<int>")
+    return texts_of(docs).mapInArrow(by_slice(cut, limit=SLICE), "doc_id long, piece int, start long, length long, ids array<int>")
 
 
 class Places(NamedTuple):

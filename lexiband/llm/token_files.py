@@ -1,7 +1,7 @@
 """Token ids in files of independent zstandard frames with a seek table.
 
-A file holds one frame per document, in ascending order of id, and the files of a folder continue
-each other by name. Each frame carries a checksum of its content, which is checked when it is
+A file holds one frame per document, in ascending order of id, for a bounded number of documents.
+The files of a folder continue each other by the numbers in their names. Each frame carries a checksum of its content, which is checked when it is
 decompressed. At the end, a frame that zstandard readers skip holds the seek table: for each
 document its id and the sizes of its frame and content. A reader finds the table from the end of
 the file and decompresses only the documents it wants.
@@ -23,37 +23,57 @@ from pyspark.sql import functions as F
 
 from lexiband.llm.encoding import encoder
 from lexiband.llm.storage import texts_of
-from lexiband.llm.words import slices
+from lexiband.llm.words import by_slice
 
 # Start of a skippable frame, by the zstandard format; its content's size follows.
 SKIPPED = (0x184D2A50).to_bytes(4, "little")
 LINE_END = SKIPPED + (1).to_bytes(4, "little")
+SLICE = 4 << 20
 ENTRY = np.dtype([("doc_id", "<i8"), ("no_id", "<u4"), ("frame", "<u4"), ("content", "<u8")])
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1, file_documents: int = 10_000) -> None:
     """Write the ids of every document, each followed by ``end_id``, to a new folder ``path``.
 
-    A null text counts as empty. Rows that share an id are all written, in the order of their
+    A file holds at most ``file_documents`` documents. A null text counts as empty. Rows that share an id are all written, in the order of their
     texts; rows without an id come first. An empty table gives a folder without token files.
     """
 
     def frames(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, entries = zstandard.ZstdCompressor(level=3, write_checksum=True), []
-        for part in slices(batches, "text"):
+        packer, end = zstandard.ZstdCompressor(level=3, write_checksum=True), np.array([end_id], "<u4").tobytes()
+        entries: list[np.ndarray] = []
+
+        def encode(part: pa.RecordBatch) -> pa.RecordBatch:
             ids, offsets = encoder(tokenizer).encode(part.column(1))
-            rows, end = [], np.array([end_id], "<u4").tobytes()
-            for doc_id, first, last in zip(part.column(0).to_pylist(), offsets[:-1], offsets[1:]):
-                frame = packer.compress(content := ids[first:last].tobytes() + end)
-                entries.append((doc_id or 0, doc_id is None, len(frame) + len(LINE_END) + 1, len(content)))
-                rows.append(frame + LINE_END)
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["frame"])
-        if entries:
-            table = np.array(entries, ENTRY).tobytes() + len(entries).to_bytes(8, "little")
-            yield pa.RecordBatch.from_arrays([pa.array([SKIPPED + (len(table) + 1).to_bytes(4, "little") + table], pa.binary())], ["frame"])
+            rows = [packer.compress(ids[first:last].tobytes() + end) + LINE_END for first, last in zip(offsets[:-1], offsets[1:])]
+            own = np.zeros(part.num_rows, ENTRY)
+            own["doc_id"], own["no_id"] = part.column(0).fill_null(0), part.column(0).is_null()
+            own["frame"], own["content"] = [len(row) + 1 for row in rows], 4 * (np.diff(offsets) + 1)
+            entries.append(own)
+            return pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["frame"])
+
+        def table(count: int) -> pa.RecordBatch:
+            """The seek table of the next ``count`` documents."""
+            every = np.concatenate(entries)
+            entries[:] = [every[count:]] if len(every) > count else []
+            content = every[:count].tobytes() + count.to_bytes(8, "little")
+            return pa.RecordBatch.from_arrays([pa.array([SKIPPED + (len(content) + 1).to_bytes(4, "little") + content], pa.binary())], ["frame"])
+
+        # A file ends after every file_documents documents and their table.
+        written = 0
+        for made in by_slice(encode, limit=SLICE)(batches):
+            while written + made.num_rows >= file_documents:
+                yield made.slice(0, file_documents - written)
+                yield table(file_documents)
+                made, written = made.slice(file_documents - written), 0
+            yield made
+            written += made.num_rows
+        if written:
+            yield table(written)
 
     ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.option("compression", "none").text(path)
+    rows = ordered.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string"))
+    rows.write.option("compression", "none").option("maxRecordsPerFile", file_documents + 1).text(path)
 
 
 def seek_table(content: memoryview) -> tuple[np.ndarray, np.ndarray]:
@@ -92,8 +112,9 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] |
                     doc_id = pa.array(entries["doc_id"][some], mask=entries["no_id"][some] > 0)
                     yield pa.RecordBatch.from_arrays([doc_id, pa.array(starts[some], pa.int64()), lists], ["doc_id", "start", "ids"])
 
-    # One row per file; files continue each other by name.
-    earlier = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file; names hold the number of the task and that of its file.
+    numbers = [F.regexp_extract("path", pattern, 1).cast("long") for pattern in (r"part-(\d+)-[^/]*$", r"-c(\d+)[^/]*$")]
+    earlier = Window.orderBy(*numbers).rowsBetween(Window.unboundedPreceding, -1)
     sizes = files.select("path", "content").mapInArrow(totals, "path string, n long")
     starts = sizes.select("path", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     return files.join(starts, "path").select("content", "before").mapInArrow(documents, "doc_id long, start long, ids array<int>")

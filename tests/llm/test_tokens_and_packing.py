@@ -76,9 +76,10 @@ def test_no_documents_give_no_pieces_and_no_files(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path / "files")).collect() == []
 
 
-def test_token_files_read_back_whole_or_by_document(spark, tmp_path):
+@pytest.mark.parametrize("most", [1, 3, 10_000])
+def test_token_files_read_back_whole_or_by_document(spark, tmp_path, most):
     path, library = str(tmp_path / "files"), Tokenizer.from_file(WORDS)
-    write_token_files(docs_of(spark, TEXTS), path, WORDS)
+    write_token_files(docs_of(spark, TEXTS), path, WORDS, file_documents=most)
     rows, start = sorted(read_token_files(spark, path).collect()), 0
     assert [r.doc_id for r in rows] == list(range(len(TEXTS)))
     for row, text in zip(rows, TEXTS):
