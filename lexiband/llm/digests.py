@@ -11,12 +11,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType
+from pyspark.sql.types import LongType
 
 DIGESTED = pa.schema([("part_0", pa.int64()), ("part_1", pa.int64()), ("sha256", pa.string())])
 
 
-def _each(ids: pa.Array) -> list[bytes]:
+def ids_as_bytes(ids: pa.Array) -> list[bytes]:
     """The ids of each row as little-endian unsigned 32-bit integers."""
     flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4").tobytes()
     ends = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))]) * 4
@@ -26,13 +26,12 @@ def _each(ids: pa.Array) -> list[bytes]:
 @F.arrow_udf(LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of the ids; 0 for none."""
-    return pa.array(list(map(zlib.crc32, _each(ids))), pa.int64())
+    return pa.array(list(map(zlib.crc32, ids_as_bytes(ids))), pa.int64())
 
 
-@F.arrow_udf(StringType())
-def ids_sha256(ids: pa.Array) -> pa.Array:
-    """SHA-256 of the ids in lower-case hexadecimal digits."""
-    return pa.array([hashlib.sha256(x).hexdigest() for x in _each(ids)], pa.string())
+def sha256_each(values: list[bytes]) -> pa.Array:
+    """SHA-256 of each value in lower-case hexadecimal digits."""
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
 
 
 def joined_ids_sha256(members: DataFrame, group: str, id_column: str) -> DataFrame:

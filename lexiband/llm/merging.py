@@ -24,6 +24,7 @@ from lexiband.llm.storage import texts_of
 from lexiband.llm.words import by_slice
 
 NEVER = 1 << 40
+SLICE = 4 << 20
 
 
 class MergeTable:
@@ -152,15 +153,40 @@ def merging_encoder(path: str) -> MergingEncoder:
     return MergingEncoder(path)
 
 
+def encode_slice(part: pa.RecordBatch, tokenizer: str) -> pa.RecordBatch:
+    """Ids of a slice of texts (doc_id, text): doc_id, ids."""
+    ids, ends = merging_encoder(tokenizer).encode(part.column(1))
+    lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+    return pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Token ids of every whole text: doc_id, ids. Null texts are empty and have no ids."""
+    return texts_of(docs).mapInArrow(by_slice(lambda part: encode_slice(part, tokenizer), limit=SLICE), "doc_id long, ids array<int>")
 
-    def work(part: pa.RecordBatch) -> pa.RecordBatch:
-        ids, ends = merging_encoder(tokenizer).encode(part.column(1))
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-        return pa.RecordBatch.from_arrays([part.column(0), lists], ["doc_id", "ids"])
 
-    return texts_of(docs).mapInArrow(by_slice(work), "doc_id long, ids array<int>")
+@lru_cache(maxsize=2)
+def vocabulary(tokenizer: str) -> tuple[pa.Array, bool]:
+    """The text of each id, and whether a decoded text has spaces between its tokens."""
+    owner = merging_encoder(tokenizer)
+    known = [*owner.table.ids.items(), *owner.added_ids.items()]
+    tokens = [""] * (1 + max(number for _, number in known))
+    for token, number in known:
+        tokens[number] = token
+    return pa.array(tokens, pa.string()), json.loads(owner.tokenizer.to_str())["decoder"] is None
+
+
+def decode_lists(ids: pa.Array, tokenizer: str) -> pa.Array:
+    """The text of each list of ids."""
+    tokens, spaced = vocabulary(tokenizer)
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    known = (flat >= 0) & (flat < len(tokens))
+    ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])]
+    texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens.take(pa.array(flat[known]))), " " if spaced else "")
+    if not spaced:
+        to_byte = {ord(letter): byte for byte, letter in merging_encoder(tokenizer).letters.items()}
+        texts = pa.array([text.translate(to_byte).encode("latin-1").decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
+    return texts.cast(pa.string())
 
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -172,24 +198,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     names = encoded.columns
 
     def work(batches):
-        owner = merging_encoder(tokenizer)
-        size = 1 + max([*owner.table.ids.values(), *owner.added_ids.values()])
-        tokens = [""] * size
-        for token, number in [*owner.table.ids.items(), *owner.added_ids.items()]:
-            tokens[number] = token
-        vocabulary = pa.array(tokens, pa.string())
-        joined = json.loads(owner.tokenizer.to_str())["decoder"] is None
-        to_byte = {ord(letter): byte for byte, letter in owner.letters.items()}
         for batch in batches:
-            ids = batch.column(names.index("ids"))
-            flat = ids.flatten().to_numpy(zero_copy_only=False)
-            known = (flat >= 0) & (flat < size)
-            ends = np.concatenate([[0], np.cumsum(known)])[np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])]
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), vocabulary.take(pa.array(flat[known])))
-            texts = pc.binary_join(lists, " " if joined else "")
-            if not joined:
-                texts = pa.array([text.translate(to_byte).encode("latin-1").decode("utf-8", "replace") for text in texts.to_pylist()], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts.cast(pa.string())], [*names, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, decode_lists(batch.column(names.index("ids")), tokenizer)], [*names, "decoded"])
 
     fields = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema.fields)
     return encoded.mapInArrow(work, f"{fields}, decoded string")

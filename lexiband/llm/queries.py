@@ -7,20 +7,22 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiband.llm.digests import ids_crc32, ids_sha256
+from lexiband.llm.digests import ids_as_bytes, ids_crc32, sha256_each
 from lexiband.llm.near_copies import group_near_copies
 from lexiband.llm.neighbours import nearest
 from lexiband.llm.packing import cut_documents, place_pieces
 from lexiband.llm.language_model import score_texts
-from lexiband.llm.merging import decode_ids, encode_texts
+from lexiband.llm.merging import SLICE, decode_lists, encode_slice
 from lexiband.llm.quality import learn_quality, score_quality
 from lexiband.llm.repeats import remove_repeats
 from lexiband.llm.simhash import group_by_fingerprint
-from lexiband.llm.storage import read_documents, read_labels, stored, training_part
+from lexiband.llm.storage import read_documents, read_labels, stored, texts_of, training_part
 from lexiband.llm.token_files import read_token_files, write_token_files
+from lexiband.llm.words import by_slice
 from lexiband.session import fresh_folder
 
 
@@ -45,10 +47,15 @@ def token_file_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def encoded_and_decoded(spark: SparkSession, root: str) -> DataFrame:
-    """Encode every document by speculative merging and decode it again."""
+    """Encode every document by speculative merging and decode it again, both in one pass."""
     path = tokenizer_file("word_bpe_49k.json")
-    decoded = decode_ids(encode_texts(read_documents(spark, root), path), path)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+    def work(part: pa.RecordBatch) -> pa.RecordBatch:
+        ids = encode_slice(part, path).column(1)
+        columns = [part.column(0), ids.value_lengths().cast(pa.int64()), sha256_each(ids_as_bytes(ids)), sha256_each(decode_lists(ids, path).cast(pa.binary()).to_pylist())]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return texts_of(read_documents(spark, root)).mapInArrow(by_slice(work, limit=SLICE), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
