@@ -96,9 +96,11 @@ def search_tree(anchors: dict[str, np.ndarray], searches: list[Search], rows: di
 
     ``anchors`` has ids, labels, vectors, parents and edges in tree order, ``rows`` ids, labels and vectors.
     """
-    count, scored = len(searches), 0
-    for start in range(0, len(rows["ids"]), step := max(64, HELD // max(count, 1))):
+    count, scored, start, step = len(searches), 0, 0, 128
+    while start < len(rows["ids"]):
         ids, labels, vectors = (rows[name][start : start + step] for name in ("ids", "labels", "vectors"))
+        # The first few rows show what scores to look for.
+        start, step = start + step, max(128, min(2 * step, HELD // max(count, 1)))
         # A little more than the exact length, for rounding.
         lengths = np.sqrt((vectors**2).sum(axis=1)) * (1 + 1e-9) + 1e-9
         middle, reach = np.zeros((count + 1, len(ids))), np.zeros((count + 1, len(ids)), np.float32)

@@ -163,10 +163,12 @@ def learn_weights(ratios: dict[tuple[int, int], int], rounds: int = 200) -> np.n
     """The weight of pairs for each range of counts, by expectation-maximisation.
 
     ``ratios`` counts held-out tokens by range and by how many times likelier the pair makes them
-    than the word alone. Tokens of a ratio behave alike, so each range needs only its ratios.
+    than the word alone. Tokens of a ratio behave alike, so each range needs only its ratios. A range
+    without held-out tokens has the weight of the nearest one that has some, the lower of two.
     """
     weights = np.zeros(64)
-    for part in {part for part, _ in ratios if part}:
+    learned = np.array(sorted({part for part, _ in ratios if part}), np.int64)
+    for part in learned:
         steps, counts = np.array([(step, n) for (own, step), n in ratios.items() if own == part], float).T
         ratio = np.where(steps > -STEPS * DOUBLINGS, 2 ** (steps / STEPS), 0)
         weight = 0.5
@@ -174,6 +176,9 @@ def learn_weights(ratios: dict[tuple[int, int], int], rounds: int = 200) -> np.n
             weight = float((counts * weight * ratio / (weight * ratio + 1 - weight)).sum() / counts.sum())
             weight = min(max(weight, 1e-6), 1 - 1e-6)
         weights[part] = weight
+    if len(learned):
+        others = np.arange(1, len(weights))
+        weights[others] = weights[learned[np.abs(learned - others[:, None]).argmin(axis=1)]]
     return weights
 
 

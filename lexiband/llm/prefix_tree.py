@@ -42,7 +42,9 @@ def key_of(first: Column, second: Column) -> Column:
     return F.struct(first.cast("long").alias("a"), second.cast("long").alias("b"))
 
 
-ROOT = key_of(F.lit(0), F.lit(0))
+def root_step() -> Column:
+    """The empty beginning, at which every path starts."""
+    return step(key_of(F.lit(0), F.lit(0)), F.lit(0))
 
 
 def paths(turns: DataFrame, conversations: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def paths(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     total = F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
     steps = numbered.select("conv_id", "depth", step(key_of(*placed), total).alias("step"))
     whole = steps.groupBy("conv_id").agg(F.transform(F.array_sort(F.collect_list(F.struct("depth", "step"))), lambda x: x.step).alias("path"))
-    start = F.array(step(ROOT, F.lit(0)))
+    start = F.array(root_step())
     every = conversations.select("conv_id").filter("conv_id is not null").distinct()
     return whole.join(every, "conv_id", "full").select("conv_id", F.when(F.col("path").isNull(), start).otherwise(F.concat(start, "path")).alias("path"))
 
@@ -81,7 +83,7 @@ def exits(pending: DataFrame, nodes: DataFrame, longest: int) -> DataFrame:
     below = nodes.filter("bottom > 0")
     handle = F.get("edge", two_fattest(F.col("top"), F.col("bottom")) - F.col("top") - 1).key
     handles = below.select(handle.alias("probe"), F.col("key").alias("hit"), F.col("bottom").alias("hit_bottom"))
-    found = pending.select("end", "path", ROOT.alias("node"), F.lit(0).alias("low"), (F.size("path") - 1).alias("high"))
+    found = pending.select("end", "path", root_step().key.alias("node"), F.lit(0).alias("low"), (F.size("path") - 1).alias("high"))
     for _ in range(longest.bit_length()):
         middle = F.when(F.col("low") < F.col("high"), two_fattest(F.col("low"), F.col("high")))
         probed = found.withColumn("middle", middle).withColumn("probe", key_at(F.col("path"), F.col("middle"))).join(handles, "probe", "left")
@@ -119,8 +121,8 @@ def compacted(ended: DataFrame) -> DataFrame:
     beginnings between them, the node's own last) and before (the bytes up to the parent).
     """
     longest = ended.agg(F.max(F.size("path") - 1)).first()[0] or 0
-    start = F.array(step(ROOT, F.lit(0)))
-    nodes = ended.sparkSession.range(1).select(ROOT.alias("key"), F.lit(None).cast("struct<a: long, b: long>").alias("parent"), F.lit(-1).alias("top"), F.lit(0).alias("bottom"), start.alias("edge"), F.lit(0).cast("long").alias("before"))
+    start = F.array(root_step())
+    nodes = ended.sparkSession.range(1).select(root_step().key.alias("key"), F.lit(None).cast("struct<a: long, b: long>").alias("parent"), F.lit(-1).alias("top"), F.lit(0).alias("bottom"), start.alias("edge"), F.lit(0).cast("long").alias("before"))
     pending = ended.select("end", "path").filter(F.size("path") > 1)
     while not pending.isEmpty():
         left = stored(exits(pending, nodes, longest), "exits")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -124,6 +126,25 @@ def test_pairs_of_words_improve_held_out_scores(spark):
     assert score_texts(frame(spark, []), F.lit(False)).collect() == []
 
 
+def test_base_scores_equal_a_plain_model(spark):
+    texts = [" ".join(words(30)) + " Same SAME" for _ in range(40)] + [None, "", "new words here"]
+    split = [(text or "").lower().split() + ["\n"] for text in texts]
+    counts = Counter(token for i, own in enumerate(split) if i % 10 for token in own)
+    total, known = sum(counts.values()), len(counts)
+    for row in score_texts(frame(spark, texts), F.col("doc_id") % 10 == 0).collect():
+        own = split[row.doc_id]
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(token in counts for token in own), total)
+        assert row.base_score == pytest.approx(sum(math.log10((counts[token] + 0.1) / (total + 0.1 * (known + 1))) for token in own))
+
+
+def test_weights_of_frequent_words_do_not_depend_on_their_exact_count(spark):
+    each = []
+    for copies in (90, 95, 100, 107, 120):
+        rows = score_texts(frame(spark, ["q z " * 40] * copies), F.lit(False)).collect()
+        each.append(sum(r.score for r in rows) / sum(r.n_tokens for r in rows))
+    assert min(each) > 1.2 * max(each) and min(each) > -0.1
+
+
 def test_fingerprints_match_by_shared_passages(spark, texts):
     found = {r.doc_id: r.fingerprint for r in fingerprint_documents(frame(spark, texts)).collect()}
     assert found[0] == found[4] != found[7] and found[11] == found[12] == found[13] == ""
