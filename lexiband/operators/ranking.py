@@ -152,3 +152,20 @@ def rank_terms(
 def sort_by_frequency(counts: DataFrame) -> DataFrame:
     """Counts in frequency-descending, term-ascending order (a distributed range sort)."""
     return counts.orderBy(*frequency_order())
+
+
+def running_total(df: DataFrame, order: Sequence[str | Column], value: str, total_col: str = "before") -> DataFrame:
+    """Add ``total_col``: the sum of ``value`` over all rows that come before the row in ``order``.
+
+    Like ``exact_rank``, it sums inside range partitions and adds what the partitions before hold.
+    """
+    checkpoint_root(df.sparkSession)
+    keys = _as_columns(order)
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range partition.
+    offsets = tagged.groupBy(_PID).agg(F.sum(value).alias(_COUNT)).select(_PID, F.coalesce(F.sum(_COUNT).over(earlier), F.lit(0)).alias(_OFFSET))
+    own = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
+    summed = tagged.join(F.broadcast(offsets), _PID).withColumn(total_col, F.col(_OFFSET) + F.coalesce(F.sum(value).over(own), F.lit(0)))
+    return summed.drop(_PID, _MID, _OFFSET)

@@ -111,3 +111,35 @@ def approx_run_time_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFr
             F.col("__q")[1].alias("p90_seconds"),
         )
     )
+
+
+def runs_to_repeat(runs: DataFrame) -> DataFrame:
+    """The runs that experiments still need: experiment_id, size_mb, executors, rep, state.
+
+    An experiment's plan is every combination of the sizes, executor counts and repetitions found among
+    its own runs. One that no run finished is ``failed`` if it was tried and else ``missing``.
+    """
+    cell = [*CELL, "rep"]
+    tried = runs.groupBy(*cell).agg(F.count("seconds").alias("finished"))
+    # Taken from the tried combinations: a few values each, however many runs there are.
+    plan = tried.groupBy("experiment_id").agg(*[F.collect_set(name).alias(name) for name in cell[1:]])
+    for name in cell[1:]:
+        plan = plan.withColumn(name, F.explode(name))
+    state = F.when(F.col("finished").isNull(), "missing").otherwise("failed")
+    return plan.join(tried, cell, "left").filter("finished is null or finished = 0").select(*cell, state.alias("state"))
+
+
+def run_time_changes(runs: DataFrame) -> DataFrame:
+    """Each cell's mean time against the node's previous measurement of that size and executor count.
+
+    A node is the experiment's name before its last slash; its experiments are ordered by their first
+    start, failed runs included, then by name. A node's first measurement of a cell has no row.
+    """
+    first = runs.groupBy("experiment_id").agg(F.min("started_at").alias("opened"))
+    node = F.regexp_replace("experiment_id", "/[^/]*$", "")
+    timed = cell_means(runs).join(first, "experiment_id").withColumn("node", node)
+    order = Window.partitionBy("node", "size_mb", "executors").orderBy("opened", "experiment_id")
+    before = timed.select("*", *[F.lag(name).over(order).alias(f"previous_{name}") for name in ("experiment_id", "mean_seconds")])
+    ratio = F.when(F.col("previous_mean_seconds") != 0, F.col("mean_seconds") / F.col("previous_mean_seconds"))
+    found = before.filter("previous_experiment_id is not null")
+    return found.select(*CELL, "node", "previous_experiment_id", "mean_seconds", "previous_mean_seconds", ratio.alias("time_ratio"))

@@ -14,9 +14,12 @@ collinear) give null coefficients instead of noise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 MODELS = ("amdahl", "overhead")
 # Relative tolerance below which the normal equations count as singular.
@@ -75,9 +78,13 @@ def fit(obs: DataFrame, model: str) -> DataFrame:
     coefficients) for reuse. Coefficients are null for a degenerate fit; standard errors are
     also null when there are no more observations than parameters.
     """
+    return solve(_moments(obs, model), model)
+
+
+def solve(m: DataFrame, model: str, keys: Sequence[str] = ("experiment_id",)) -> DataFrame:
+    """The fit that belongs to a row of moments, as ``fit`` returns it, with the ``keys`` of the row."""
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}")
-    m = _moments(obs, model)
     c = F.col
     D = c("Sww") * c("Szz") - c("Swz") * c("Swz")
     ok = (D > F.lit(SINGULAR) * c("Sww") * c("Szz"))
@@ -110,7 +117,7 @@ def fit(obs: DataFrame, model: str) -> DataFrame:
     else:
         se_k = root(s2 / c("N") + c("mw") * c("mw") * va + c("mz") * c("mz") * vb + 2 * c("mw") * c("mz") * vab)
     return solved.select(
-        "experiment_id",
+        *keys,
         c("N").alias("n_obs"),
         "c", "p",
         c("k").cast("double").alias("k"),
@@ -174,8 +181,8 @@ def compare(obs: DataFrame, amdahl: DataFrame, overhead: DataFrame) -> DataFrame
 def predict_grid(models: DataFrame, model: str) -> DataFrame:
     """Each fitted model evaluated on the regular size-by-executors grid.
 
-    The grid is generated next to each model row (two ``explode(sequence(...))``), so it
-    grows with the number of experiments and needs no join.
+    The grid is generated from each model row without a join. Its sizes are spread over tasks before
+    the executor counts are added, since a few model rows become thousands of grid rows.
     """
     s_lo, s_hi, s_n = GRID_SIZES
     w_lo, w_hi, w_n = GRID_WORKERS[model]
@@ -183,7 +190,8 @@ def predict_grid(models: DataFrame, model: str) -> DataFrame:
     sizes = fitted.select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(s_n - 1))).alias("size_index")
     )
-    grid = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit(w_n - 1))).alias("worker_index"))
+    spread = sizes.repartition("experiment_id", "size_index")
+    grid = spread.select("*", F.explode(F.sequence(F.lit(0), F.lit(w_n - 1))).alias("worker_index"))
     size_mb = F.lit(s_lo) + F.col("size_index").cast("double") * F.lit(s_hi - s_lo) / F.lit(s_n - 1)
     workers = F.lit(w_lo) + F.col("worker_index").cast("double") * F.lit(w_hi - w_lo) / F.lit(w_n - 1)
     out = grid.select(
@@ -199,3 +207,107 @@ def predict_grid(models: DataFrame, model: str) -> DataFrame:
         "experiment_id", "model", "size_index", "worker_index", "size_mb", "workers",
         predicted(F.col("size_mb"), F.col("workers"), F.col("c"), F.col("p"), F.col("k")).alias("predicted"),
     )
+
+
+# Products of which every fit needs the sums.
+PRODUCTS = {"Sww": ("w", "w"), "Szz": ("z", "z"), "Swz": ("w", "z"), "Swt": ("w", "t"), "Szt": ("z", "t"), "Stt": ("t", "t")}
+
+
+def validate(obs: DataFrame) -> DataFrame:
+    """How well both models predict each input size of an experiment when fitted on its other sizes.
+
+    ``obs`` also has ``size_mb``. Returns experiment_id, size_mb, model, n_runs, and the mse and bias of
+    the predictions, which are null where the fit is degenerate. Experiments of one size have no rows.
+
+    Observations are read once, into moments per size. The fit that leaves a size out combines the
+    moments of the others, and its errors follow from those of the size itself.
+    """
+    n = F.count(F.lit(1))
+    sums = [(F.covar_pop(x, y) * n).alias(name) for name, (x, y) in PRODUCTS.items()]
+    sizes = obs.groupBy("experiment_id", "size_mb").agg(n.cast("bigint").alias("N"), *[F.avg(x).alias(f"m{x}") for x in "wzt"], *sums)
+    # An experiment has a handful of sizes.
+    moments = F.struct(*sizes.columns[1:])
+    folds = sizes.withColumn("all", F.collect_list(moments).over(Window.partitionBy("experiment_id")))
+    others = folds.select("experiment_id", moments.alias("held"), F.explode(F.filter("all", lambda other: other.size_mb != F.col("size_mb"))).alias("other"))
+    fold = Window.partitionBy("experiment_id", "held.size_mb")
+    means = {x: F.sum(F.col("other.N") * F.col(f"other.m{x}")).over(fold) / F.sum("other.N").over(fold) for x in "wzt"}
+    known = others.withColumns({f"m{x}": mean for x, mean in means.items()})
+    found = []
+    for model in MODELS:
+        # Sums about the means of all other sizes, or about zero for the model through the origin.
+        centre = {x: F.lit(0.0) if model == "amdahl" else F.col(f"m{x}") for x in "wzt"}
+        moved = {name: F.sum(F.col(f"other.{name}") + F.col("other.N") * (F.col(f"other.m{x}") - centre[x]) * (F.col(f"other.m{y}") - centre[y])) for name, (x, y) in PRODUCTS.items()}
+        left = known.groupBy("experiment_id", "held").agg(F.sum("other.N").alias("N"), *[F.first(f"m{x}").alias(f"m{x}") for x in "wzt"], *[total.alias(name) for name, total in moved.items()])
+        fitted = solve(left, model, ("experiment_id", "held"))
+        a, b, h = F.col("a"), F.col("b"), lambda name: F.col(f"held.{name}")
+        bias = h("mt") - F.col("k") - a * h("mw") - b * h("mz")
+        spread = h("Stt") + a * a * h("Sww") + b * b * h("Szz") - 2 * a * h("Swt") - 2 * b * h("Szt") + 2 * a * b * h("Swz")
+        mean_square = F.when(a.isNotNull(), F.greatest(spread, F.lit(0.0)) / h("N") + bias * bias)
+        found.append(fitted.select("experiment_id", h("size_mb").alias("size_mb"), F.lit(model).alias("model"), h("N").alias("n_runs"), mean_square.alias("mse"), F.when(a.isNotNull(), bias).alias("bias")))
+    return found[0].union(found[1])
+
+
+#: Residuals up to this many standard deviations count in full in a robust fit.
+FULL = 1.345
+
+
+def least_loss(x: np.ndarray, t: np.ndarray, n: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Coefficients of the columns ``x`` for ``t`` with the least Huber loss, from a least-squares ``start``.
+
+    Row i counts ``n[i]`` times. Newton's steps, halved until the loss falls, end at the minimum after a
+    few, as the loss is made of parabolas.
+    """
+    size = np.abs(t - x @ start)
+    order = np.argsort(size)
+    upto, middle = np.cumsum(n[order]), (n.sum() + np.array([-1, 0])) // 2
+    border = FULL * 1.4826 * size[order][np.searchsorted(upto, middle, "right")].mean()
+    if border <= 1e-12 * np.abs(t).max():
+        return start
+    scale = np.sqrt((n[:, None] * x**2).sum(axis=0))
+    x, found = x / scale, start * scale
+
+    def loss(coefficients: np.ndarray) -> float:
+        far = np.abs(t - x @ coefficients)
+        return float((n * np.where(far <= border, far**2 / 2, border * far - border**2 / 2)).sum())
+
+    now = loss(found)
+    for _ in range(200):
+        far = t - x @ found
+        pull = x.T @ (n * np.clip(far, -border, border))
+        near = n * (np.abs(far) <= border)
+        steps = [np.linalg.lstsq((weight[:, None] * x).T @ x, pull, rcond=1e-10)[0] for weight in (near, n)]
+        tries = [found + step / 2**halved for step in steps for halved in range(12)]
+        better = next(((one, own) for one in tries if (own := loss(one)) < now), None)
+        if better is None or np.abs(better[0] - found).max() <= 1e-9 * np.abs(found).max():
+            return (found if better is None else better[0]) / scale
+        found, now = better
+    return found / scale
+
+
+def robust_fit(obs: DataFrame, model: str) -> DataFrame:
+    """Coefficients that single runs far off hardly change: experiment_id, n_obs, c, p, k.
+
+    They minimise Huber's loss: squares of small residuals, and only the size of large ones. The border
+    is FULL times the scale, 1.4826 times the median residual of the least-squares fit. Where the scale
+    is 0, and where that fit is degenerate, it stands.
+
+    An experiment is solved from its different observations and how often each occurs. Times are
+    logged in hundredths of a second, so there are not many, however often it was run.
+    """
+    start = fit(obs, model).select("experiment_id", "n_obs", "c", "p", "k", "a", "b")
+    different = obs.groupBy("experiment_id", "w", "z", "t").agg(F.count("*").alias("n"))
+    held = different.groupBy("experiment_id").agg(*[F.collect_list(F.col(name)).alias(name) for name in "wztn"])
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for own in batch.to_pylist():
+                if own["a"] is not None:
+                    w, z, t, n = (np.array(own[name], float) for name in "wztn")
+                    columns, first = ([w, z], [own["a"], own["b"]]) if model == "amdahl" else ([w, z, np.ones(len(w))], [own["a"], own["b"], own["k"]])
+                    a, b, *k = least_loss(np.column_stack(columns), t, n, np.array(first)).tolist()
+                    own |= {"c": a + b, "p": b / (a + b), "k": k[0] if k else 0.0}
+                rows.append({name: own[name] for name in ("experiment_id", "n_obs", "c", "p", "k")})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("experiment_id", pa.string()), ("n_obs", pa.int64()), ("c", pa.float64()), ("p", pa.float64()), ("k", pa.float64())]))
+
+    return start.join(held, "experiment_id").mapInArrow(work, "experiment_id string, n_obs long, c double, p double, k double")

@@ -220,3 +220,25 @@ def incomplete_logs(trials: DataFrame) -> DataFrame:
     )
     missing = F.array_sort(F.array_except(expected, F.col("__seen")))
     return present.select("experiment_id", missing.alias("missing_trials")).where(F.size("missing_trials") > 0)
+
+
+def parameter_influence(top: DataFrame, params_table: DataFrame) -> DataFrame:
+    """How often searches select each parameter and how far it moves their run time, over all searches."""
+    delta = F.col("delta_seconds")
+    counts = top.groupBy("param").agg(F.count("*").alias("n_screened"), F.count_if("selected").alias("n_selected"), F.count_if(delta < 0).alias("n_faster"), F.avg(F.abs(delta)).alias("mean_abs_delta_seconds"))
+    return params_table.select("pos", "param").join(counts, "param", "left").fillna(0, ["n_screened", "n_selected", "n_faster"]).select("pos", "param", *counts.columns[1:])
+
+
+def tuned_settings(best: DataFrame, params_table: DataFrame, params: Sequence[str] = PARAM_NAMES) -> DataFrame:
+    """The settings of each search's fastest trial as they are submitted: rounded down where whole."""
+    long = best.unpivot("experiment_id", list(params), "param", "value").where("value is not null")
+    value = F.when(F.col("integer_valued"), F.floor("value").cast("double")).otherwise(F.col("value"))
+    return long.join(F.broadcast(params_table), "param").select("experiment_id", "pos", "param", "conf_key", value.alias("value"), "unit")
+
+
+def setting_lines(settings: DataFrame) -> DataFrame:
+    """One row per search: its settings as lines ``key=value`` and unit, in order of position."""
+    whole = F.col("value") == F.floor("value")
+    number = F.when(whole, F.col("value").cast("decimal(38,0)").cast("string")).otherwise(F.col("value").cast("string"))
+    lines = F.array_sort(F.collect_list(F.struct("pos", F.concat("conf_key", F.lit("="), number, "unit").alias("line"))))
+    return settings.groupBy("experiment_id").agg(F.array_join(F.transform(lines, lambda x: x.line), "\n").alias("lines"))

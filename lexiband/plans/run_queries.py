@@ -8,6 +8,7 @@ DuckDB SQL over a ``run_log`` view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexiband.operators import runs as ru
 from lexiband.operators import scaling as sc
@@ -113,6 +114,28 @@ def fit_model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return sc.compare(obs, sc.fit(obs, "amdahl"), sc.fit(obs, "overhead"))
 
 
+def scaling_model_validation(spark: SparkSession, root: str) -> DataFrame:
+    """How well both models predict an input size that they were not fitted on."""
+    return sc.validate(run_observations(spark, root))
+
+
+def robust_scaling_fit(spark: SparkSession, root: str) -> DataFrame:
+    """Both models fitted so that single runs far off hardly change them."""
+    obs = run_observations(spark, root)
+    fitted = [sc.robust_fit(obs, model).withColumn("model", F.lit(model)) for model in sc.MODELS]
+    return fitted[0].union(fitted[1]).select("experiment_id", "model", "n_obs", "c", "p", "k")
+
+
+def runs_to_repeat(spark: SparkSession, root: str) -> DataFrame:
+    """The runs that interrupted or partly failed experiments still need."""
+    return ru.runs_to_repeat(runs(spark, root))
+
+
+def run_time_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Each cell's mean time against the node's previous measurement of the same cell."""
+    return ru.run_time_changes(runs(spark, root))
+
+
 # =========================================================================== DuckDB statements
 # A view named run_log must be registered first.
 
@@ -265,3 +288,41 @@ FIT_MODEL_COMPARISON_SQL = (
     "CASE WHEN b.s2 < a.s2 THEN 'overhead' ELSE 'amdahl' END AS better "
     "FROM a JOIN b USING (experiment_id) WHERE a.N >= 4 AND a.s2 IS NOT NULL AND b.s2 IS NOT NULL"
 )
+
+# Every fold is fitted by itself, as an experiment made of the runs of all sizes but one.
+_FOLDS = _OBS.replace("obs AS (", "every AS (", 1) + """
+, obs AS (
+  SELECT {'id': e.experiment_id, 'held': h.size_mb} AS experiment_id, e.* EXCLUDE (experiment_id)
+  FROM every e JOIN (SELECT DISTINCT experiment_id, size_mb FROM every) h ON e.experiment_id = h.experiment_id AND e.size_mb <> h.size_mb)
+"""
+
+_HELD_OUT = """
+SELECT o.experiment_id, o.size_mb, '{model}' AS model, count(*) AS n_runs,
+       avg((o.t - (f.k + f.c*(o.w*(1 - f.p) + o.w*f.p/o.e)))^2) AS mse, avg(o.t - (f.k + f.c*(o.w*(1 - f.p) + o.w*f.p/o.e))) AS bias
+FROM every o JOIN fitted f ON f.experiment_id.id = o.experiment_id AND f.experiment_id.held = o.size_mb GROUP BY 1, 2
+"""
+
+SCALING_MODEL_VALIDATION_SQL = (
+    "SELECT * FROM (" + _FOLDS + _AMDAHL + _HELD_OUT.format(model="amdahl") + ") UNION ALL SELECT * FROM ("
+    + _FOLDS + _OVERHEAD + _HELD_OUT.format(model="overhead") + ")"
+)
+
+RUNS_TO_REPEAT_SQL = "WITH " + _RUNS + """
+, plan AS (
+  SELECT * FROM (SELECT DISTINCT experiment_id, size_mb FROM runs) JOIN (SELECT DISTINCT experiment_id, executors FROM runs) USING (experiment_id)
+  JOIN (SELECT DISTINCT experiment_id, rep FROM runs) USING (experiment_id))
+SELECT p.*, CASE WHEN count(r.run_id) > 0 THEN 'failed' ELSE 'missing' END AS state
+FROM plan p LEFT JOIN runs r USING (experiment_id, size_mb, executors, rep) GROUP BY ALL HAVING count(r.seconds) = 0
+"""
+
+RUN_TIME_CHANGES_SQL = "WITH " + _RUNS + """
+, cells AS (
+  SELECT experiment_id, size_mb, executors, avg(seconds) AS mean_seconds FROM runs GROUP BY ALL HAVING count(seconds) > 0),
+opened AS (SELECT experiment_id, min(started_at) AS opened, regexp_replace(experiment_id, '/[^/]*$', '') AS node FROM runs GROUP BY 1),
+lagged AS (
+  SELECT *, lag(experiment_id) OVER w AS previous_experiment_id, lag(mean_seconds) OVER w AS previous_mean_seconds
+  FROM cells JOIN opened USING (experiment_id) WINDOW w AS (PARTITION BY node, size_mb, executors ORDER BY opened, experiment_id))
+SELECT experiment_id, size_mb, executors, node, previous_experiment_id, mean_seconds, previous_mean_seconds,
+       CASE WHEN previous_mean_seconds <> 0 THEN mean_seconds / previous_mean_seconds END AS time_ratio
+FROM lagged WHERE previous_experiment_id IS NOT NULL
+"""

@@ -41,6 +41,22 @@ def top_parameters(spark: SparkSession, root: str) -> DataFrame:
     return tr.top_parameters(tr.param_sensitivity(trials(spark, root)), params_table(spark, root))
 
 
+def parameter_influence(spark: SparkSession, root: str) -> DataFrame:
+    """How often each parameter is selected and how far it moves the run time, over all searches."""
+    return tr.parameter_influence(top_parameters(spark, root), params_table(spark, root))
+
+
+def tuned_settings_export(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write the settings of each search's fastest trial to a file of its own, and return them.
+
+    The files lie under ``dest``, in a folder per search, and hold a line for each setting. Refuses an
+    existing destination.
+    """
+    settings = tr.tuned_settings(tr.best_trial(trials(spark, root)), params_table(spark, root))
+    tr.setting_lines(settings).write.partitionBy("experiment_id").text(dest or fresh_folder(spark, "tuned_settings"))
+    return settings
+
+
 def trial_trace(spark: SparkSession, root: str) -> DataFrame:
     """The search phase of each log, one row per iteration and tuned parameter."""
     return tr.trial_trace(trials(spark, root))
@@ -349,3 +365,15 @@ miss AS (
   FROM seen)
 SELECT experiment_id, m AS missing_trials FROM miss WHERE len(m) > 0
 """
+
+PARAMETER_INFLUENCE_SQL = "WITH top AS (" + TOP_PARAMETERS_SQL + """)
+SELECT p.pos, p.param, count(t.trial) AS n_screened, count(*) FILTER (WHERE selected) AS n_selected,
+       count(*) FILTER (WHERE delta_seconds < 0) AS n_faster, avg(abs(delta_seconds)) AS mean_abs_delta_seconds
+FROM tuning_params p LEFT JOIN top t USING (param) GROUP BY 1, 2
+"""
+
+TUNED_SETTINGS_EXPORT_SQL = "WITH best AS (" + BEST_TRIAL_PER_LOG_SQL + """)
+SELECT l.experiment_id, p.pos, p.param, p.conf_key, CASE WHEN p.integer_valued THEN floor(l.value) ELSE l.value END AS value, p.unit
+FROM (UNPIVOT best ON executor_allocation_ratio, batch_delay, initial_executors, default_parallelism, batch_size,
+      scheduler_backlog_timeout INTO NAME param VALUE value) l JOIN tuning_params p USING (param)
+"""
