@@ -144,13 +144,15 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
     groups = 1 + sum(counts.values()) // NUMBERED_TOGETHER
-    spread = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)))
-    before = Window.partitionBy("length").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = spread.groupBy("length", "_group").count().select("length", "_group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_group").orderBy("doc_id", "piece")
-    numbered = spread.withColumn("_number", F.row_number().over(within) - 1).join(starts, ["length", "_group"])
-    placed = numbered.withColumn("_place", place("length", F.col("_before") + F.col("_number")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    # The caller's columns travel as one, so that none of them clashes with a name used here.
+    spread = pieces.select(F.struct("*").alias("row"), "doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"))
+    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    starts = spread.groupBy("length", "group").count().select("length", "group", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    within = Window.partitionBy("length", "group").orderBy("doc_id", "piece")
+    numbered = spread.withColumn("number", F.row_number().over(within) - 1).join(starts, ["length", "group"])
+    placed = numbered.select("row", place("length", F.col("before") + F.col("number")).alias("place"))
+    kept = [F.col("row").getField(name).alias(name) for name in pieces.columns if name not in ("sequence_id", "offset")]
+    return placed.select(*kept, "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

@@ -227,6 +227,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     key = F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID))
     marks = repeated_spans(docs.select(key.alias("doc_id"), F.col(text_column).alias("text")), window)
-    marked = docs.withColumn("_key", key).join(marks.select(F.col("doc_id").alias("_key"), F.col("spans").alias("_spans")), "_key", "left")
-    columns = [name for name in docs.columns if name != "kept"]
-    return marked.select(*columns, without_spans(text_column, "_spans").alias("kept"))
+    # The caller's columns travel as one, so that none of them clashes with a name used here.
+    marked = docs.select(F.struct("*").alias("row"), key.alias("doc_id")).join(marks, "doc_id", "left")
+    row, columns = F.col("row"), [name for name in docs.columns if name != "kept"]
+    return marked.select(*[row.getField(name).alias(name) for name in columns], without_spans(row.getField(text_column), "spans").alias("kept"))

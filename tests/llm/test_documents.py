@@ -16,6 +16,7 @@ from lexiband.llm.fingerprints import fingerprint_documents, likeness, with_anch
 from lexiband.llm.language_model import score_texts
 from lexiband.llm.near_copies import group_near_copies, search_links
 from lexiband.llm.neighbours import nearest
+from lexiband.llm.packing import place_pieces
 from lexiband.llm.quality import learn_quality, passage_features, score_quality
 from lexiband.llm.repeats import remove_repeats
 
@@ -91,6 +92,16 @@ def test_repeats_equal_comparing_all_windows(spark, texts):
         assert (row.kept.n_words, row.kept.n_removed, row.component) == (len(own), len(gone), "clash")
 
 
+def test_columns_named_like_helpers_stay(spark, texts):
+    docs = frame(spark, texts).withColumns({name: F.lit("own") for name in ("_key", "spans", "row", "start", "group", "place", "number", "before", "kept")})
+    names = [name for name in docs.columns if name not in ("doc_id", "text", "kept")]
+    for row in remove_repeats(docs).collect():
+        assert all(row[name] == "own" for name in ("_key", "spans", "row", "start", "group")) and row.kept.n_words >= 0
+    pieces = docs.withColumns({"piece": F.lit(0), "length": F.lit(100).cast("long")})
+    placed = place_pieces(pieces)
+    assert set(names) < set(placed.columns) and all(row.group == row.place == row.number == "own" for row in placed.collect())
+
+
 def test_quality_tells_shouted_noise_from_prose(spark):
     good = [" ".join(words(80)).capitalize() + "." for _ in range(60)]
     rows = [(i, text if i % 3 else " ".join(word.upper() + "!!" for word in text.split())) for i, text in enumerate(good)]
