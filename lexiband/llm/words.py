@@ -7,6 +7,7 @@ once for each distinct word of the slice.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
@@ -90,11 +91,16 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, limit: int = SLICE_BYTE
             first, done = last, int(ends[last - 1])
 
 
-def by_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: str = "text", limit: int = SLICE_BYTES) -> Callable:
-    """The function for ``mapInArrow`` that applies ``work`` to each slice of texts.
+def release_memory() -> None:
+    """Give free memory back to the system, as other tasks of the machine need it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
 
-    Memory that a slice leaves free goes back to the system, as other tasks of the machine need it.
-    """
+def by_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: str = "text", limit: int = SLICE_BYTES) -> Callable:
+    """The function for ``mapInArrow`` that applies ``work`` to each slice of texts."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text, limit):
@@ -102,6 +108,6 @@ def by_slice(work: Callable[[pa.RecordBatch], pa.RecordBatch | None], text: str
             if made is not None:
                 yield made
             del made
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     return run
