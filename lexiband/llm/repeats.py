@@ -32,7 +32,7 @@ GROUP = 3
 FREQUENT = 2e-5
 #: Windows that a bucket holds on average.
 BUCKET_WINDOWS = 700_000
-SLICE = 4 << 20
+SLICE = 3 << 20
 NO_ID = -(1 << 63)
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
 
