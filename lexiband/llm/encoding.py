@@ -11,6 +11,7 @@ as they are.
 from __future__ import annotations
 
 import json
+import string
 from array import array
 from functools import lru_cache
 
@@ -29,6 +30,10 @@ REMEMBERED = 500_000
 KEEPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DROPS_SPACES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+# A word of ASCII letters with at most one mark after it.
+MARKS = string.punctuation
+SIMPLE = "^[A-Za-z]+[[:punct:]]?$"
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies.
@@ -105,21 +110,47 @@ class TextEncoder:
             return self.whole(text)
         return self.usual_parts([text])[0]
 
-    def parts(self, dictionary: pa.Array, start: str = "") -> list[bytes]:
-        """Ids of each text of a dictionary, all without added tokens, with ``start`` before it."""
-        texts = dictionary.to_pylist()
-        if start:
-            texts = [start + text for text in texts]
-        known = self.known
-        if len(known) >= REMEMBERED:
-            known.clear()
-        found = list(map(known.get, texts))
-        missing = [text for text, ids in zip(texts, found) if ids is None]
-        usual = missing if self.usual("".join(missing)) else [text for text in missing if self.usual(text)]
-        new = dict(zip(usual, self.usual_parts(usual)))
-        if len(usual) < len(missing):
-            new |= {text: self.whole(text) for text in missing if text not in new}
-        return [new[text] if ids is None else ids for text, ids in zip(texts, found)]
+    def remembered(self, pieces: list[str]) -> list[bytes]:
+        """Ids of pieces, of which only new ones are encoded."""
+        found = list(map(self.known.get, pieces))
+        new = [piece for piece, ids in zip(pieces, found) if ids is None]
+        made = self.encode_pieces(new)
+        self.known.update(zip(new, made))
+        rest = iter(made)
+        return [next(rest) if ids is None else ids for ids in found]
+
+    def parts(self, texts: pa.Array, start: str = "") -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct texts without added tokens or white space, each with ``start`` before it.
+
+        Most are a word of ASCII letters, with or without a mark after it. These are taken apart
+        all at once, so that a word is looked up once for all its marks.
+        """
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        simple = pc.match_substring_regex(texts, SIMPLE)
+        words = texts.filter(simple)
+        stems = pc.ascii_rtrim(pc.ascii_lower(words) if self.layout == "words" else words, characters=MARKS)
+        marked = pc.not_equal(pc.binary_length(words), pc.binary_length(stems))
+        stems, marks = stems.dictionary_encode(), pc.utf8_slice_codeunits(words.filter(marked), -1).dictionary_encode()
+        others = [start + text for text in texts.filter(pc.invert(simple)).to_pylist()]
+        found = self.remembered([start + stem for stem in stems.dictionary.to_pylist()]) + self.remembered(marks.dictionary.to_pylist())
+
+        # Up to two parts for each text: its stem or the whole of it, and its mark.
+        simple, marked = (x.to_numpy(zero_copy_only=False) for x in (simple, marked))
+        codes = np.full((len(texts), 2), -1, np.int64)
+        codes[simple, 0] = stems.indices.to_numpy()
+        codes[~simple, 0] = len(found) + np.arange(len(others))
+        codes[np.flatnonzero(simple)[marked], 1] = len(stems.dictionary) + marks.indices.to_numpy()
+        used = codes >= 0
+        return gather(*joined(found + self.other_parts(others)), codes[used], np.concatenate([[0], np.cumsum(used.sum(axis=1))]))
+
+    def other_parts(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without added tokens that are more than a word and a mark."""
+        if self.usual("".join(texts)):
+            return self.usual_parts(texts)
+        usual = [text for text in texts if self.usual(text)]
+        made = iter(self.usual_parts(usual))
+        return [next(made) if self.usual(text) else self.whole(text) for text in texts]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start and end. Null texts are empty."""
@@ -129,7 +160,7 @@ class TextEncoder:
             return np.frombuffer(b"".join(each), "<u4"), np.cumsum([0, *(len(ids) // 4 for ids in each)])
         if self.layout == "words":
             codes, offsets, dictionary = split_words(texts)
-            return gather(self.parts(dictionary), codes, offsets)
+            return gather(*self.parts(dictionary), codes, offsets)
         return self.encode_spaced(texts)
 
     def encode_spaced(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,18 +182,22 @@ class TextEncoder:
         kept[offsets[:-1]] = True
         codes = codes.astype(np.int64)
         codes[offsets[:-1]] = len(words) + np.arange(len(extra))
-        parts = self.parts(words.filter(pa.array(~odd)), " ")
-        places = np.concatenate([np.cumsum(~odd) - 1, len(parts) + np.arange(len(extra))])
-        return gather(parts + extra, places[codes[kept]], np.concatenate([[0], np.cumsum(kept)])[offsets])
+        ids, ends = self.parts(words.filter(pa.array(~odd)), " ")
+        more, more_ends = joined(extra)
+        places = np.concatenate([np.cumsum(~odd) - 1, len(ends) - 1 + np.arange(len(extra))])
+        return gather(np.concatenate([ids, more]), np.concatenate([ends, ends[-1] + more_ends[1:]]), places[codes[kept]], np.concatenate([[0], np.cumsum(kept)])[offsets])
 
 
-def gather(parts: list[bytes], codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of texts made of the parts at ``codes``."""
+def joined(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all parts one after another, and where each part's start and end."""
     sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-    ids = np.frombuffer(b"".join(parts), "<u4")
-    lengths = sizes[codes]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    return ids[ragged((np.cumsum(sizes) - sizes)[codes], lengths)], ends[offsets]
+    return np.frombuffer(b"".join(parts), "<u4"), np.concatenate([[0], np.cumsum(sizes)])
+
+
+def gather(ids: np.ndarray, ends: np.ndarray, codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of texts made of the parts at ``codes``, in the form of ``joined``."""
+    lengths = np.diff(ends)[codes]
+    return ids[ragged(ends[codes], lengths)], np.concatenate([[0], np.cumsum(lengths)])[offsets]
 
 
 @lru_cache(maxsize=2)
