@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from lexiband.llm.words import by_slice, hash_words, mix, ragged, split_words
+from lexiband.llm.words import by_slice, hash_words, mix, ragged, release_memory, split_words
 
 #: Words in a minimiser.
 GROUP = 3
@@ -32,6 +32,8 @@ GROUP = 3
 FREQUENT = 2e-5
 #: Windows that a bucket holds on average.
 BUCKET_WINDOWS = 700_000
+#: A bucket's windows are compared in so many parts, one after another. Equal windows share a part.
+PARTS = 4
 SLICE = 3 << 20
 NO_ID = -(1 << 63)
 SPAN = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("size", "<i4")])
@@ -130,37 +132,54 @@ def send_windows(part: pa.RecordBatch, window: int, buckets: int, frequent: np.n
         sent = position[~repeated]
         of, minimiser = row[~repeated], minimiser[sent]
         begins, counts = runs(sent, minimiser, of)
-        bucket = (mix(minimiser[begins]) % np.uint64(buckets)).astype(np.int64)
-        by_bucket = np.argsort(bucket, kind="stable")
-        begins, counts, bucket = begins[by_bucket], counts[by_bucket] + window - 1, bucket[by_bucket]
+        part_of, bucket = (x.astype(np.int64) for x in np.divmod(mix(minimiser[begins]), np.uint64(buckets)))
+        part_of %= PARTS
+        by_bucket = np.lexsort((part_of, bucket))
+        begins, counts, bucket, part_of = begins[by_bucket], counts[by_bucket] + window - 1, bucket[by_bucket], part_of[by_bucket]
         packed = spans(ids[of[begins]], sent[begins] - words.offsets[of[begins]], counts)
         dictionary = words.dictionary.cast(pa.string())
         press = zstandard.ZstdCompressor(level=3)
         borders = np.concatenate([[0], np.flatnonzero(np.diff(bucket)) + 1, [len(bucket)]])
         for a, b in zip(borders[:-1], borders[1:]):
             held = dictionary.take(pa.array(codes[ragged(sent[begins[a:b]], counts[a:b])]))
-            text = pc.binary_join(pa.ListArray.from_arrays([0, len(held)], held), " ")[0]
+            in_part = np.bincount(part_of[a:b], minlength=PARTS)
+            word_ends = np.concatenate([[0], np.cumsum(counts[a:b])])[np.concatenate([[0], np.cumsum(in_part)])]
+            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(word_ends, pa.int32()), held), " ").cast(pa.binary())
             # Fields one after another, ids as differences, which compress better.
-            fields = [np.diff(packed["doc_id"][a:b], prepend=0), packed["start"][a:b], packed["size"][a:b]]
-            content = b"".join([int(b - a).to_bytes(8, "little"), *(field.tobytes() for field in fields), text.as_buffer()])
+            fields = [in_part.astype("<u4"), np.diff(packed["doc_id"][a:b], prepend=0), packed["start"][a:b], packed["size"][a:b]]
+            content = b"".join([*(field.tobytes() for field in fields), b"\n".join(texts.to_pylist())])
             rows.append((int(bucket[a]), None, press.compress(content)))
     bucket, known, packed = zip(*rows) if rows else ((), (), ())
     return pa.RecordBatch.from_arrays([pa.array(bucket, pa.int64()), pa.array(known, pa.binary()), pa.array(packed, pa.binary())], ["bucket", "known", "packed"])
 
 
+def unpack(content: bytes) -> Iterator[tuple[np.ndarray, bytes]]:
+    """The spans and the words of each part of a packed string."""
+    in_part = np.frombuffer(content, "<u4", PARTS)
+    n, at = int(in_part.sum()), in_part.nbytes
+    doc_id = np.cumsum(np.frombuffer(content, "<i8", n, at))
+    every = spans(doc_id, np.frombuffer(content, "<i4", n, at + 8 * n), np.frombuffer(content, "<i4", n, at + 12 * n))
+    return zip(np.split(every, np.cumsum(in_part)[:-1]), content[at + 16 * n :].split(b"\n"))
+
+
 def find_repeats(group: pa.Table, window: int) -> np.ndarray:
     """Spans of a bucket's windows that occur in a document with a smaller id."""
-    opener, found, texts = zstandard.ZstdDecompressor(), [], []
+    opener, parts = zstandard.ZstdDecompressor(), [([], []) for _ in range(PARTS)]
     for packed in group.column("packed").drop_null():
-        content = opener.decompress(packed.as_buffer())
-        n = int.from_bytes(content[:8], "little")
-        doc_id = np.cumsum(np.frombuffer(content, "<i8", n, 8))
-        found.append(spans(doc_id, np.frombuffer(content, "<i4", n, 8 + 8 * n), np.frombuffer(content, "<i4", n, 8 + 12 * n)))
-        texts.append(content[8 + 16 * n :])
-    if not found:
+        for (found, texts), (some, text) in zip(parts, unpack(opener.decompress(packed.as_buffer()))):
+            found.append(some)
+            texts.append(text)
+    made = [np.zeros(0, SPAN)]
+    while parts:
+        made.append(compare_windows(*parts.pop(), window))
+    return np.concatenate(made)
+
+
+def compare_windows(found: list[np.ndarray], texts: list[bytes], window: int) -> np.ndarray:
+    """Those of the windows in ``found``, whose words are in ``texts``, that an earlier document has."""
+    if not sum(map(len, found)):
         return np.zeros(0, SPAN)
     words, held = split_words(pa.array(texts, pa.large_binary()).cast(pa.large_string())), np.concatenate(found)
-    del texts, found
     begins = np.cumsum(held["size"], dtype=np.int64) - held["size"]
     order = np.argsort(held["doc_id"], kind="stable")
     held = held[order]
@@ -191,6 +210,7 @@ def repeated_spans(texts: DataFrame, window: int = 13) -> DataFrame:
     def find(group: pa.Table) -> pa.Table:
         known = [np.frombuffer(x.as_buffer(), SPAN) for x in group.column("known").drop_null()]
         every = np.concatenate([*known, find_repeats(group, window)])
+        release_memory()
         return pa.table({"doc_id": every["doc_id"], "start": every["start"].astype(np.int64), "size": every["size"].astype(np.int64)})
 
     sent = texts.select("doc_id", "text").mapInArrow(send, "bucket long, known binary, packed binary")
@@ -214,7 +234,10 @@ def without_spans(texts: pa.Array, marked: pa.Array) -> pa.Array:
                 keep[span["start"] : span["start"] + span["size"]] = False
             kept = [word for word, stays in zip(words, keep.tolist()) if stays]
         rows.append({"n_words": len(words), "n_removed": len(words) - len(kept), "text": b" ".join(kept).decode()})
-    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
+    made = pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("text", pa.string())]))
+    del rows
+    release_memory()
+    return made
 
 
 def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = 13) -> DataFrame:

@@ -80,7 +80,9 @@ def test_links_join_a_chain_whose_ends_are_unlike():
     assert linked == set(range(8))
 
 
-def test_repeats_equal_comparing_all_windows(spark, texts):
+@pytest.mark.parametrize("bucket_windows", [700_000, 50])
+def test_repeats_equal_comparing_all_windows(spark, texts, monkeypatch, bucket_windows):
+    monkeypatch.setattr("lexiband.llm.repeats.BUCKET_WINDOWS", bucket_windows)
     split, first = [(text or "").split() for text in texts], {}
     for i, own in enumerate(split):
         for at in range(len(own) - 12):
