@@ -28,7 +28,7 @@ from pyspark.sql.types import BooleanType
 
 from lexiband.llm.components import connected
 from lexiband.llm.storage import stored, texts_of
-from lexiband.llm.words import by_slice, hash_words, mix, ragged, split_words
+from lexiband.llm.words import by_slice, hash_words, mix, ragged, release_memory, split_words
 
 BANDS, BAND_SAMPLES = 40, 5
 SKETCH_BITS = 1024
@@ -36,6 +36,8 @@ SKETCH_BITS = 1024
 MARGIN = 0.15
 #: Documents in a block of a band or cluster, and shingles in a block of a cluster.
 BLOCK, BLOCK_SHINGLES = 5_000, 8_000_000
+#: Shingles that are compared with a document at once.
+COMPARED = 500_000
 #: Bits of the filter that picks the documents in clusters, in pieces of so many.
 FILTER_BITS, PIECE = 1 << 26, 1 << 15
 SLICE = 3 << 20
@@ -175,18 +177,39 @@ def candidate_links(signed: DataFrame, threshold: float) -> DataFrame:
     return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(work, "a long, b long")
 
 
+def numbered(values: np.ndarray) -> tuple[np.ndarray, int]:
+    """A number from 0 on for each value, equal for equal ones, and how many there are.
+
+    Values are sorted in eight parts by their last bits, as sorting takes several times their memory.
+    """
+    codes, count, part = np.empty(len(values), np.int32), 0, values.astype(np.uint8) & 7
+    for i in range(8):
+        at = np.flatnonzero(part == i)
+        distinct, codes[at] = np.unique(values[at], return_inverse=True)
+        codes[at] += count
+        count += len(distinct)
+    return codes, count
+
+
 def search_links(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
     """Links that join all sets which links of at least ``threshold`` join, as few as possible."""
-    sizes = np.array([len(x) for x in sets])
-    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    sizes, percent = np.array([len(x) for x in sets]), round(100 * threshold)
     ends = np.concatenate([[0], np.cumsum(sizes)])
+    codes, count = numbered(np.concatenate(sets))
+    has = np.zeros(count, np.int8)
 
     def near(own: int, left: np.ndarray) -> np.ndarray:
-        held, bounds = codes[ragged(ends[left], sizes[left])], np.cumsum(sizes[left]) - sizes[left]
-        has = np.zeros(len(values), np.int32)
-        has[codes[ends[own] : ends[own + 1]]] = 1
-        shared = np.add.reduceat(has[held], bounds)
-        return 100 * shared >= round(100 * threshold) * (sizes[own] + sizes[left] - shared)
+        found, mine = np.zeros(len(left), bool), codes[ends[own] : ends[own + 1]]
+        # Sets of too different sizes cannot be alike.
+        fitting = np.flatnonzero(100 * np.minimum(sizes[left], sizes[own]) >= percent * np.maximum(sizes[left], sizes[own]))
+        has[mine] = 1
+        for at in np.split(fitting, np.flatnonzero(np.diff(np.cumsum(sizes[left[fitting]]) // COMPARED)) + 1) if len(fitting) else ():
+            others = left[at]
+            held, begins = codes[ragged(ends[others], sizes[others])], np.cumsum(sizes[others]) - sizes[others]
+            shared = np.add.reduceat(has[held], begins, dtype=np.int64)
+            found[at] = 100 * shared >= percent * (sizes[own] + sizes[others] - shared)
+        has[mine] = 0
+        return found
 
     return walk(len(sets), near)
 
@@ -232,6 +255,7 @@ def confirmed_links(texts: DataFrame, clusters: DataFrame, shingle: int, thresho
         ids = group.column("doc_id").to_numpy()
         links = search_links([np.frombuffer(x.as_buffer(), np.uint64) for x in group.column("shingles")], threshold)
         a, b = np.array(links, np.int64).reshape(-1, 2).T
+        release_memory()
         return pa.table({"a": ids[a], "b": ids[b]})
 
     kinds = "doc_id long, component long, pairs array<struct<i: long, j: long>>, shingles binary"
