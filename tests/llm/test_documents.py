@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from lexiband.llm import near_copies
 from lexiband.llm.fingerprints import fingerprint_documents, likeness, with_anchors
 from lexiband.llm.language_model import score_texts
 from lexiband.llm.near_copies import group_near_copies, search_links
@@ -80,6 +81,26 @@ def test_links_join_a_chain_whose_ends_are_unlike():
     assert linked == set(range(8))
 
 
+@pytest.mark.parametrize("compared", [500_000, 70])
+def test_links_join_what_comparing_all_pairs_joins(monkeypatch, compared):
+    monkeypatch.setattr(near_copies, "COMPARED", compared)
+    random = np.random.default_rng(3)
+    bases = [random.integers(0, 1 << 63, 40).astype(np.uint64) for _ in range(4)]
+    sets = [np.unique(np.concatenate([bases[i % 4][random.integers(0, 10) :], random.integers(0, 1 << 63, i % 5).astype(np.uint64)])) for i in range(60)]
+    sets += [sets[0], sets[1][:1], sets[1][:1]]
+
+    def groups(links):
+        label = list(range(len(sets)))
+        for a, b in links:
+            label = [label[a] if x == label[b] else x for x in label]
+        return {frozenset(i for i, x in enumerate(label) if x == own) for own in label}
+
+    alike = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+    every = [(a, b) for a in range(len(sets)) for b in range(a) if alike(sets[a], sets[b])]
+    assert groups(search_links(sets, 0.8)) == groups(every)
+    assert 1 < len(groups(every)) < len(sets)
+
+
 @pytest.mark.parametrize("bucket_windows", [700_000, 50])
 def test_repeats_equal_comparing_all_windows(spark, texts, monkeypatch, bucket_windows):
     monkeypatch.setattr("lexiband.llm.repeats.BUCKET_WINDOWS", bucket_windows)
