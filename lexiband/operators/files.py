@@ -13,6 +13,9 @@ from lexiband.operators import counts as ct
 from lexiband.operators import ranking as rk
 from lexiband.session import checkpoint_root
 
+#: Samples whose counts of a word are summed in one row.
+BLOCK = 25
+
 
 def counts_per_file(corpus: DataFrame) -> DataFrame:
     """Occurrences of each word in each file, worked out once: file_name, term, frequency."""
@@ -74,6 +77,22 @@ def times_taken(file_name: Column, sample: Column, most: int = 12) -> Column:
     return sum((F.when(drawn >= share, 1).otherwise(0) for share in upto), F.lit(0))
 
 
+def sampled_counts(per_file: DataFrame, samples: int) -> DataFrame:
+    """Occurrences of each word in each sample that has it: sample, term, frequency.
+
+    Counts in a block of samples are summed side by side, so that a word of a file makes one row for
+    each block and not for each sample.
+    """
+    blocks = F.explode(F.sequence(F.lit(0), F.lit((samples - 1) // BLOCK)))
+    block = per_file.select("file_name").distinct().select(F.col("file_name").alias("file"), blocks.alias("block"))
+    numbers = F.sequence(F.col("block") * BLOCK + 1, F.least((F.col("block") + 1) * BLOCK, F.lit(samples)))
+    drawn = block.withColumn("times", F.transform(numbers, lambda sample: times_taken(F.col("file"), sample)))
+    sums = [F.sum(F.col("frequency") * F.get("times", F.lit(i))) for i in range(min(BLOCK, samples))]
+    summed = per_file.join(drawn, F.col("file_name").eqNullSafe(F.col("file"))).groupBy("block", "term").agg(F.array(*sums).alias("sums"))
+    each = summed.select("block", "term", F.posexplode("sums").alias("at", "frequency")).filter("frequency > 0")
+    return each.select((F.col("block") * BLOCK + F.col("at") + 1).alias("sample"), "term", "frequency")
+
+
 def band_stability(corpus: DataFrame, samples: int = 100) -> DataFrame:
     """For each word and its band the share of samples in which it is in that band again.
 
@@ -83,8 +102,7 @@ def band_stability(corpus: DataFrame, samples: int = 100) -> DataFrame:
     """
     per_file = counts_per_file(corpus)
     own = banded(rk.rank_terms(whole_counts(per_file))).select("term", F.explode("categories").alias("category"))
-    drawn = per_file.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples)))).withColumn("times", times_taken(F.col("file_name"), F.col("sample")))
-    counts = drawn.filter("times > 0").groupBy("sample", "term").agg(F.sum(F.col("frequency") * F.col("times")).alias("frequency"))
+    counts = sampled_counts(per_file, samples)
     again = banded(rk.rank_terms(counts, by=("sample",))).select("term", F.explode("categories").alias("category"))
     found = again.groupBy("term", "category").agg(F.count("*").alias("found"))
     share = F.coalesce("found", F.lit(0)) / F.lit(float(samples))

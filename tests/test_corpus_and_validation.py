@@ -82,6 +82,13 @@ def test_files_are_taken_once_on_average(spark):
     assert times.mean() == pytest.approx(1, abs=0.03) and times.var() == pytest.approx(1, abs=0.06)
 
 
+def test_counts_of_samples_follow_from_the_files_taken(spark):
+    per_file = spark.createDataFrame([(f"f{i}" if i else None, term, i + 1) for i in range(6) for term in ("a", "b")[: 1 + i % 2]], "file_name string, term string, frequency long")
+    drawn = per_file.withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(60)))).withColumn("times", fl.times_taken(F.col("file_name"), F.col("sample")))
+    one_by_one = drawn.filter("times > 0").groupBy("sample", "term").agg(F.sum(F.col("frequency") * F.col("times")).alias("frequency"))
+    assert normalized(fl.sampled_counts(per_file, 60).collect()) == normalized(one_by_one.collect())
+
+
 def test_a_word_in_one_file_only_keeps_its_band_if_the_file_is_taken(spark):
     rows = [("one", 1, "only " * 50, 1), *((f"f{i}", 1, "common words here", 1) for i in range(30))]
     found = {(r.term, r.category): r.share for r in fl.band_stability(corpus(spark, rows), samples=200).collect()}
