@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lexiband.session import has_partitions
+from lexiband.session import has_partitions, spread
 
 
 def read_by_header(
@@ -75,13 +75,14 @@ def write_partitioned_csv(
 ) -> None:
     """Write one CSV file with a header per distinct ``keys`` value, rows in ``order``.
 
-    Rows are hash-partitioned on the keys so each key's rows land in one task and one file,
-    and sorted within partitions so the writer keeps them in order. ``drop`` names sort-only
+    Rows are hash-partitioned on the first key so each key's rows land in one task and one file,
+    and sorted within partitions so the writer keeps them in order. A first key's folder comes from
+    one task, so it moves into place as a whole when the job ends. ``drop`` names sort-only
     columns that are not written. Null cells are blank. ``mode`` defaults to refusing an
     existing destination.
     """
     (
-        df.repartition(*keys)
+        spread(df, keys[0])
         .sortWithinPartitions(*keys, *order)
         .drop(*drop)
         .write.mode(mode)

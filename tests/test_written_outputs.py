@@ -89,3 +89,15 @@ def test_rejected_tokens_count_as_letters_only(spark):
     got = {(r.unit, r.term): r.frequency for r in ct.unit_counts(rows).collect()}
     assert got["word", "abba"] == 2 and ("word", "12") not in got
     assert (got["letter", "a"], got["letter", "b"], got["letter", "t"], got["letter", "x"]) == (5, 6, 2, 1)
+
+
+def writing_tasks(folder):
+    """Numbers of the tasks that wrote the files under a folder."""
+    return {path.name.split("-")[1] for path in folder.rglob("part-*")}
+
+
+def test_many_small_files_are_shared_between_tasks(spark, small_root, tmp_path):
+    sq.write_measurements(spark, small_root, f"{tmp_path}/sheets")
+    sq.measurement_sheet_export(spark, small_root, f"{tmp_path}/export")
+    for name in ("sheets", "export/timings", "export/start_times"):
+        assert len(writing_tasks(tmp_path / name)) > 1, name
