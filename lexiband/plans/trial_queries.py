@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiband.operators import trials as tr
-from lexiband.session import fresh_folder
+from lexiband.session import fresh_folder, spread
 from lexiband.sources import csv_files as cf
 from lexiband.sources.tables import PARAM_NAMES, read_table
 
@@ -53,7 +53,8 @@ def tuned_settings_export(spark: SparkSession, root: str, dest: str | None = Non
     existing destination.
     """
     settings = tr.tuned_settings(tr.best_trial(trials(spark, root)), params_table(spark, root))
-    tr.setting_lines(settings).write.partitionBy("experiment_id").text(dest or fresh_folder(spark, "tuned_settings"))
+    lines = spread(tr.setting_lines(settings), "experiment_id")
+    lines.write.partitionBy("experiment_id").text(dest or fresh_folder(spark, "tuned_settings"))
     return settings
 
 

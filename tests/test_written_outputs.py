@@ -99,5 +99,6 @@ def writing_tasks(folder):
 def test_many_small_files_are_shared_between_tasks(spark, small_root, tmp_path):
     sq.write_measurements(spark, small_root, f"{tmp_path}/sheets")
     sq.measurement_sheet_export(spark, small_root, f"{tmp_path}/export")
-    for name in ("sheets", "export/timings", "export/start_times"):
+    trq.tuned_settings_export(spark, small_root, f"{tmp_path}/settings")
+    for name in ("sheets", "export/timings", "export/start_times", "settings"):
         assert len(writing_tasks(tmp_path / name)) > 1, name
