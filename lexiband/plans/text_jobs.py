@@ -70,7 +70,7 @@ def text_band_job_per_file(spark: SparkSession, root: str, dest: str | None = No
     its own folder (``file_name=.../unit=...``), and returned as written."""
     dest = dest or fresh_folder(spark, "band_job_per_file")
     bands = bo.unit_bands(corpus(spark, root), by=("file_name",))
-    bf.write_band_lines(bands, dest, by=("file_name", "unit"))
+    bf.write_band_lines(bands, dest, by=("file_name", "unit"), many=True)
     back = bf.read_band_lines(spark, dest, by=("file_name", "unit"))
     return back.select("file_name", "unit", "rank", "term", "category", "frequency")
 

@@ -13,15 +13,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiband.functions import bands as bd
-from lexiband.session import has_partitions
+from lexiband.session import has_partitions, shuffle_width
 
 
-def write_band_lines(bands: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite") -> None:
+def write_band_lines(
+    bands: DataFrame, path: str, by: Sequence[str] = (), mode: str = "overwrite", many: bool = False
+) -> None:
     """Write band rows as text lines under ``path``, one folder per ``by`` value.
 
-    ``mode`` defaults to replacing an earlier output, as a rerun of the job does.
+    ``mode`` defaults to replacing an earlier output, as a rerun of the job does. ``many`` says that
+    there are many folders. Creating them takes longer than their few bytes suggest, so they are
+    spread over the session's full shuffle width, which adaptive execution would narrow.
     """
-    ordered = bands.orderBy(*by, bd.band_position(F.col("category")), F.col("rank"))
+    order = [*by, bd.band_position(F.col("category")), F.col("rank")]
+    if many:
+        ordered = bands.repartitionByRange(shuffle_width(bands.sparkSession), *order).sortWithinPartitions(*order)
+    else:
+        ordered = bands.orderBy(*order)
     lines = ordered.select(
         *by, bd.band_line(F.col("rank"), F.col("term"), F.col("category"), F.col("frequency")).alias("value")
     )

@@ -100,5 +100,6 @@ def test_many_small_files_are_shared_between_tasks(spark, small_root, tmp_path):
     sq.write_measurements(spark, small_root, f"{tmp_path}/sheets")
     sq.measurement_sheet_export(spark, small_root, f"{tmp_path}/export")
     trq.tuned_settings_export(spark, small_root, f"{tmp_path}/settings")
-    for name in ("sheets", "export/timings", "export/start_times", "settings"):
+    tj.text_band_job_per_file(spark, small_root, f"{tmp_path}/bands")
+    for name in ("sheets", "export/timings", "export/start_times", "settings", "bands"):
         assert len(writing_tasks(tmp_path / name)) > 1, name
