@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexiband.session import spread
+
 MODELS = ("amdahl", "overhead")
 # Relative tolerance below which the normal equations count as singular.
 SINGULAR = 1e-12
@@ -181,17 +183,14 @@ def compare(obs: DataFrame, amdahl: DataFrame, overhead: DataFrame) -> DataFrame
 def predict_grid(models: DataFrame, model: str) -> DataFrame:
     """Each fitted model evaluated on the regular size-by-executors grid.
 
-    The grid is generated from each model row without a join. Its sizes are spread over tasks before
-    the executor counts are added, since a few model rows become thousands of grid rows.
+    The grid is generated from each model row without a join. Only the model rows are shuffled, over
+    the session's full shuffle width, since a few of them become thousands of grid rows.
     """
     s_lo, s_hi, s_n = GRID_SIZES
     w_lo, w_hi, w_n = GRID_WORKERS[model]
     fitted = models.where(F.col("c").isNotNull()).select("experiment_id", "c", "p", "k")
-    sizes = fitted.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(s_n - 1))).alias("size_index")
-    )
-    spread = sizes.repartition("experiment_id", "size_index")
-    grid = spread.select("*", F.explode(F.sequence(F.lit(0), F.lit(w_n - 1))).alias("worker_index"))
+    sizes = spread(fitted, "experiment_id").select("*", F.explode(F.sequence(F.lit(0), F.lit(s_n - 1))).alias("size_index"))
+    grid = sizes.select("*", F.explode(F.sequence(F.lit(0), F.lit(w_n - 1))).alias("worker_index"))
     size_mb = F.lit(s_lo) + F.col("size_index").cast("double") * F.lit(s_hi - s_lo) / F.lit(s_n - 1)
     workers = F.lit(w_lo) + F.col("worker_index").cast("double") * F.lit(w_hi - w_lo) / F.lit(w_n - 1)
     out = grid.select(

@@ -6,9 +6,11 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexiband.operators import counts as ct
 from lexiband.operators import runs as ru
+from lexiband.operators import scaling as sc
 from lexiband.plans import sheet_queries as sq
 from lexiband.plans import text_jobs as tj
 from lexiband.plans import trial_queries as trq
@@ -103,3 +105,11 @@ def test_many_small_files_are_shared_between_tasks(spark, small_root, tmp_path):
     tj.text_band_job_per_file(spark, small_root, f"{tmp_path}/bands")
     for name in ("sheets", "export/timings", "export/start_times", "settings", "bands"):
         assert len(writing_tasks(tmp_path / name)) > 1, name
+
+
+def test_grids_are_made_after_the_shuffle_and_in_several_tasks(spark):
+    models = spark.range(40).selectExpr("cast(id as string) as experiment_id", "1.0D as c", "0.5D as p", "0.0D as k").groupBy("experiment_id").agg(*[F.max(name).alias(name) for name in "cpk"])
+    grid = sc.predict_grid(models, "amdahl")
+    parts = grid.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("rows"), F.countDistinct("experiment_id").alias("models")).collect()
+    assert len(parts) > 1 and sum(part.models for part in parts) == 40
+    assert all(part.rows == 5_000 * part.models for part in parts)
