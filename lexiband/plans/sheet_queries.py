@@ -93,11 +93,10 @@ def fit_sheets(rows: DataFrame, dest: str) -> DataFrame:
     finally:
         obs.unpersist()
     models = spark.read.schema(report.schema).parquet(f"{dest}/models")
-    grid = None
+    # Each model's folder is written by itself: a partitioned write would first sort all grid rows.
     for model in sc.MODELS:
-        one = sc.predict_grid(models.where(F.col("model") == model), model)
-        grid = one if grid is None else grid.unionByName(one)
-    grid.write.mode("overwrite").partitionBy("model").parquet(f"{dest}/grid")
+        grid = sc.predict_grid(models.where(F.col("model") == model), model)
+        grid.drop("model").write.mode("overwrite").parquet(f"{dest}/grid/model={model}")
     return models.select("experiment_id", "model", "n_obs", "c", "p", "k", "se_c", "se_p", "se_k", "mse")
 
 

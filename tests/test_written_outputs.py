@@ -113,3 +113,11 @@ def test_grids_are_made_after_the_shuffle_and_in_several_tasks(spark):
     parts = grid.groupBy(F.spark_partition_id().alias("part")).agg(F.count("*").alias("rows"), F.countDistinct("experiment_id").alias("models")).collect()
     assert len(parts) > 1 and sum(part.models for part in parts) == 40
     assert all(part.rows == 5_000 * part.models for part in parts)
+
+
+def test_each_models_grid_is_written_without_sorting_it(spark, small_root, tmp_path):
+    sq.scaling_fit_job(spark, small_root, f"{tmp_path}/fit")
+    models = spark.read.parquet(f"{tmp_path}/fit/models").where("c is not null").groupBy("model").count()
+    grid = spark.read.parquet(f"{tmp_path}/fit/grid").groupBy("model").count()
+    assert {(row.model, row[1]) for row in grid.collect()} == {(row.model, 5_000 * row[1]) for row in models.collect()}
+    assert (tmp_path / "fit/grid/model=amdahl/_SUCCESS").exists()
