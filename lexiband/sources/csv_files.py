@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lexiband.session import has_partitions, spread
+from lexiband.sources.small_files import write_local_files
 
 
 def read_by_header(
@@ -71,22 +72,23 @@ def write_partitioned_csv(
     order: Sequence[str],
     *,
     drop: Sequence[str] = (),
-    mode: str = "errorifexists",
 ) -> None:
     """Write one CSV file with a header per distinct ``keys`` value, rows in ``order``.
 
     Rows are hash-partitioned on the first key so each key's rows land in one task and one file,
     and sorted within partitions so the writer keeps them in order. A first key's folder comes from
     one task, so it moves into place as a whole when the job ends. ``drop`` names sort-only
-    columns that are not written. Null cells are blank. ``mode`` defaults to refusing an
-    existing destination.
+    columns that are not written. Null cells are blank. An existing destination is refused.
     """
+    cells = [name for name in df.columns if name not in {*keys, *drop}]
+    lines = df.select(*keys, *order, F.to_csv(F.struct(*[F.col(f"`{name}`") for name in cells])).alias("line"))
+    if write_local_files(lines, path, keys, order, ".csv", ",".join(cells)):
+        return
     (
         spread(df, keys[0])
         .sortWithinPartitions(*keys, *order)
         .drop(*drop)
-        .write.mode(mode)
-        .partitionBy(*keys)
+        .write.partitionBy(*keys)
         .option("header", True)
         .csv(path)
     )

@@ -6,11 +6,13 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from lexiband.operators import counts as ct
 from lexiband.operators import runs as ru
 from lexiband.operators import scaling as sc
+from lexiband.operators import sheets as sh
 from lexiband.plans import sheet_queries as sq
 from lexiband.plans import text_jobs as tj
 from lexiband.plans import trial_queries as trq
@@ -121,3 +123,24 @@ def test_each_models_grid_is_written_without_sorting_it(spark, small_root, tmp_p
     grid = spark.read.parquet(f"{tmp_path}/fit/grid").groupBy("model").count()
     assert {(row.model, row[1]) for row in grid.collect()} == {(row.model, 5_000 * row[1]) for row in models.collect()}
     assert (tmp_path / "fit/grid/model=amdahl/_SUCCESS").exists()
+
+
+def files_under(folder):
+    return sorted(str(path.relative_to(folder)) for path in folder.rglob("*") if path.is_file())
+
+
+def test_each_sheet_is_one_file_and_reads_back_whatever_its_name(spark, tmp_path):
+    names = ["a/b=c%d", "x [1]^{2}", "é:'q\"#?*\\", "", None]
+    rows = [(name, 100 * size, row, 2 * row, 0.1 * row, None, 1e-7) for name in names for size in (1, 2) for row in (2, 1)]
+    sheets = spark.createDataFrame(rows, "experiment_id string, size_mb int, row_no int, workers int, seconds_1 double, seconds_2 double, seconds_3 double")
+    sh.write_sheets(sheets, f"{tmp_path}/sheets", 3, with_row=True)
+    back = sh.read_sheets(spark, f"{tmp_path}/sheets", 3, with_row=True).collect()
+    # A folder name can't tell an empty name from none.
+    assert sorted(map(repr, map(tuple, back))) == sorted(repr((row[0] or None, *row[1:])) for row in rows)
+    # Null and empty names share their two sheets; no checksum files lie beside the sheets.
+    files = files_under(tmp_path / "sheets")
+    assert len(files) == 9 and files[0] == "_SUCCESS" and all(name.endswith(".csv") for name in files[1:])
+    text = next((tmp_path / "sheets").glob("experiment_id=a%2Fb%3Dc%25d/size_mb=100/*")).read_text()
+    assert text == "Row,Workers,Execution Time 1,Execution Time 2,Execution Time 3\n1,2,0.1,,1.0E-7\n2,4,0.2,,1.0E-7\n"
+    with pytest.raises(AnalysisException, match="already exists"):
+        sh.write_sheets(sheets, f"{tmp_path}/sheets", 3, with_row=True)
