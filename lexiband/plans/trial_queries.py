@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from lexiband.operators import trials as tr
 from lexiband.session import fresh_folder, spread
 from lexiband.sources import csv_files as cf
+from lexiband.sources.small_files import write_local_files
 from lexiband.sources.tables import PARAM_NAMES, read_table
 
 
@@ -53,8 +54,9 @@ def tuned_settings_export(spark: SparkSession, root: str, dest: str | None = Non
     existing destination.
     """
     settings = tr.tuned_settings(tr.best_trial(trials(spark, root)), params_table(spark, root))
-    lines = spread(tr.setting_lines(settings), "experiment_id")
-    lines.write.partitionBy("experiment_id").text(dest or fresh_folder(spark, "tuned_settings"))
+    lines, dest = tr.setting_lines(settings), dest or fresh_folder(spark, "tuned_settings")
+    if not write_local_files(lines.withColumnRenamed("lines", "line"), dest, ["experiment_id"], [], ".txt"):
+        spread(lines, "experiment_id").write.partitionBy("experiment_id").text(dest)
     return settings
 
 

@@ -144,3 +144,11 @@ def test_each_sheet_is_one_file_and_reads_back_whatever_its_name(spark, tmp_path
     assert text == "Row,Workers,Execution Time 1,Execution Time 2,Execution Time 3\n1,2,0.1,,1.0E-7\n2,4,0.2,,1.0E-7\n"
     with pytest.raises(AnalysisException, match="already exists"):
         sh.write_sheets(sheets, f"{tmp_path}/sheets", 3, with_row=True)
+
+
+def test_each_search_has_one_settings_file_and_nothing_beside_it(spark, small_root, tmp_path):
+    settings = trq.tuned_settings_export(spark, small_root, f"{tmp_path}/settings").collect()
+    files = files_under(tmp_path / "settings")
+    assert len(files) == 1 + len({row.experiment_id for row in settings}) and all(name.endswith(".txt") for name in files[1:])
+    with pytest.raises(AnalysisException, match="already exists"):
+        trq.tuned_settings_export(spark, small_root, f"{tmp_path}/settings")
