@@ -88,6 +88,22 @@ def test_token_files_read_back_whole_or_by_document(spark, tmp_path, most):
     assert sorted(read_token_files(spark, path, [9, 4, 77]).collect()) == [rows[4], rows[9]]
 
 
+def test_token_files_read_back_as_stored_bytes_without_shuffling_them(spark, tmp_path):
+    path = str(tmp_path / "files")
+    write_token_files(docs_of(spark, TEXTS), path, WORDS, file_documents=3)
+    found = read_token_files(spark, path, as_bytes=True)
+    lists = {row.doc_id: row.ids for row in read_token_files(spark, path).collect()}
+    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in found.collect()} == lists
+    # Whatever the size of the files, the short list of their starts is what travels.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_token_files(spark, path)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_counts_follow_edits(spark):
     edits = [(0, 3, "New  "), (700, 900, " x"), (10**9, 5, " end"), (5, 0, "\n ")]
     rows = [(i, text, edits) for i, text in enumerate(TEXTS)] + [(99, "kept", None)]
